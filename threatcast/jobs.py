@@ -396,3 +396,10 @@ def factor_blacklist_backtest(spark: SparkSession, tables: str) -> DataFrame:
     """Hits per target day of the lists built from the saved vectors."""
     lists = factor_top_k_blacklists(spark, tables)
     return hit_counts(lists, _ground_truth(attacks_of(spark, tables)), DAYS)
+
+
+def ridge_als_spread_blacklists(spark: SparkSession, tables: str) -> DataFrame:
+    """Ridge ALS lists (top 2500) from the spread start, a genuine rank-5 fit."""
+    victims, subnets = ridge_als.train_ridge_als(linear_run(spark, tables), D.RANK, D.REG,
+                                                 D.ITERATIONS, init="spread")
+    return pairs.top_k_pair_scores(victims, subnets, D.RIDGE_K, D.ALS_PRECISION)
