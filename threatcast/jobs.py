@@ -260,7 +260,7 @@ def window_list_stats(spark: SparkSession, tables: str) -> DataFrame:
 def blacklist_hit_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Hits per stored run and target day against the next day's log."""
     ratings = rating_rows(spark, tables)
-    runs = ratings.select("run").distinct()
+    runs = read_rating_lines(spark, tables).select("run").distinct()
     return hit_counts(ratings, _ground_truth(attacks_of(spark, tables)), DAYS, keys=["run"],
                       key_values=runs, distinct_lists=True)
 
@@ -268,7 +268,7 @@ def blacklist_hit_counts(spark: SparkSession, tables: str) -> DataFrame:
 def rating_file_evaluation_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Per stored run and target day: truth rows, subnet reports and parsed list lines."""
     ratings = rating_rows(spark, tables)
-    runs = ratings.select("run").distinct()
+    runs = read_rating_lines(spark, tables).select("run").distinct()
     return _evaluation_counts(ratings, _ground_truth(attacks_of(spark, tables)), DAYS,
                               keys=["run"], key_values=runs)
 
