@@ -26,7 +26,25 @@ def rank_per_victim(ratings: DataFrame, keys=(), order: Column | None = None) ->
     return ratings.withColumn("rank", _rank(ratings, keys, order))
 
 
-def top_k_per_victim(ratings: DataFrame, k: int, keys=(), order: Column | None = None) -> DataFrame:
-    """At most ``k`` subnets per (keys, target_day, victim), ranked from 1."""
+SALT_BUCKETS = 16
+
+
+def top_k_per_victim(ratings: DataFrame, k: int, keys=(), order: Column | None = None,
+                     salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """At most ``k`` subnets per (keys, target_day, victim), ranked from 1.
+
+    The cut runs in two stages: first within ``salt_buckets`` hash buckets of
+    the subnet, then over the at most ``salt_buckets * k`` survivors.  Any entry
+    of the final list is also in its bucket's top k, so the result is exact,
+    and a victim attacked from millions of subnets is cut in parallel before a
+    single task merges it.
+    """
     ensure_group_limit(ratings.sparkSession, k)
+    if salt_buckets > 1:
+        salted = ratings.withColumn("_salt", F.pmod(F.xxhash64("subnet"), F.lit(salt_buckets)))
+        by = order if order is not None else F.col("score")
+        spec = (Window.partitionBy(*keys, "target_day", "victim_id", "_salt")
+                .orderBy(by.desc(), F.col("subnet").asc()))
+        ratings = (salted.withColumn("_r", F.row_number().over(spec))
+                   .filter(F.col("_r") <= k).drop("_r", "_salt"))
     return rank_per_victim(ratings, keys, order).filter(F.col("rank") <= k)

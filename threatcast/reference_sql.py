@@ -181,3 +181,269 @@ ORACLE_SQL = {
     "blacklist_hit_counts": BLACKLIST_HIT_COUNTS_SQL,
     "subnet_codes": SUBNET_CODES_SQL,
 }
+
+
+def _ewma_ranked(alpha_values: str, k: int | None) -> str:
+    cut = f"WHERE rank <= {k}" if k is not None else ""
+    return f"""
+alphas AS (SELECT CAST(a AS DOUBLE) AS alpha FROM (VALUES {alpha_values}) v(a)),
+ewma AS (
+  SELECT alpha, target_day, victim_id, subnet,
+         round(sum(alpha * pow(1 - alpha, age)), 10) AS score
+  FROM aged CROSS JOIN alphas GROUP BY ALL
+),
+ewma_ranked AS (
+  SELECT * FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY alpha, target_day, victim_id
+                                      ORDER BY score DESC, subnet) AS INTEGER) AS rank
+    FROM ewma) {cut}
+)"""
+
+
+ALPHA_VALUES = "(0.60), (0.65), (0.70), (0.75), (0.80), (0.85), (0.90), (0.95)"
+
+EWMA_BLACKLISTS_SQL = ("WITH " + WINDOW_AGES_SQL + "," + _ewma_ranked(ALPHA_VALUES, 2000)
+                       + " SELECT * FROM ewma_ranked")
+
+LINEAR_BLACKLISTS_SQL = "WITH " + WINDOW_AGES_SQL + """,
+linear AS (SELECT target_day, victim_id, subnet, CAST(sum(5 - age) AS BIGINT) AS score FROM aged GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY target_day, victim_id ORDER BY score DESC, subnet) AS INTEGER) AS rank
+FROM linear"""
+
+EWMA_ALPHA_SWEEP_HITS_SQL = "WITH " + WINDOW_AGES_SQL + "," + _ewma_ranked(ALPHA_VALUES, 2000) + """,
+hits AS (
+  SELECT l.alpha, t.target_day, count(*) AS n FROM truth t
+  JOIN ewma_ranked l ON l.target_day = t.target_day AND l.victim_id = t.victim_id AND l.subnet = t.subnet
+  GROUP BY ALL
+)
+SELECT a.alpha, d.target_day, CAST(coalesce(h.n, 0) AS BIGINT) AS hit_count
+FROM alphas a CROSS JOIN days d LEFT JOIN hits h ON h.alpha = a.alpha AND h.target_day = d.target_day"""
+
+_ALPHA_COLUMNS = ",\n".join(
+    f"  CAST(coalesce(sum(hit_count) FILTER (WHERE round(alpha * 100) = {a}), 0) AS BIGINT) AS a{a:03d}"
+    for a in (60, 65, 70, 75, 80, 85, 90, 95))
+
+ALPHA_SWEEP_TABLE_SQL = ("SELECT target_day,\n" + _ALPHA_COLUMNS + "\nFROM ("
+                         + EWMA_ALPHA_SWEEP_HITS_SQL + ") sweep GROUP BY target_day")
+
+BLACKLIST_LENGTH_SWEEP_SQL = "WITH " + WINDOW_AGES_SQL + "," + _ewma_ranked("(0.9)", None) + """,
+ks AS (SELECT CAST(k AS INTEGER) AS k FROM (VALUES (10), (100), (500), (2000)) v(k)),
+hits AS (
+  SELECT ks.k, t.target_day, count(*) AS n FROM truth t
+  JOIN ewma_ranked l ON l.target_day = t.target_day AND l.victim_id = t.victim_id AND l.subnet = t.subnet
+  JOIN ks ON l.rank <= ks.k
+  GROUP BY ALL
+)
+SELECT ks.k, d.target_day, CAST(coalesce(h.n, 0) AS BIGINT) AS hit_count
+FROM ks CROSS JOIN days d LEFT JOIN hits h ON h.k = ks.k AND h.target_day = d.target_day"""
+
+TRAINING_WINDOWS_SQL = "WITH " + WINDOW_AGES_SQL + """
+SELECT d.target_day, a.line_id, a.log_day, a.event_date, a.victim_id, a.source_ip, a.subnet
+FROM attacks a JOIN days d ON a.log_day BETWEEN d.target_day - 5 AND d.target_day - 1"""
+
+WINDOW_AGES_TABLE_SQL = "WITH " + WINDOW_AGES_SQL + " SELECT * FROM aged"
+
+WINDOW_ANCHORS_SQL = "WITH " + WINDOW_AGES_SQL + """,
+lines AS (
+  SELECT d.target_day, a.event_date,
+         DATE '2025-03-03' + CAST(d.target_day - 2 AS INTEGER) AS last_file
+  FROM attacks a JOIN days d ON a.log_day BETWEEN d.target_day - 5 AND d.target_day - 1
+)
+SELECT target_day, max(event_date) AS anchor,
+       CAST(date_diff('day', max(last_file), max(event_date)) AS INTEGER) AS anchor_shift,
+       CAST(count(*) FILTER (WHERE event_date > last_file) AS BIGINT) AS n_ahead
+FROM lines GROUP BY target_day"""
+
+EVALUATION_COUNTS_SQL = "WITH " + WINDOW_AGES_SQL + "," + _ewma_ranked("(0.9)", 2000) + """,
+tstats AS (
+  SELECT target_day, count(*) AS n_attacks,
+         count(DISTINCT (victim_id, subnet, event_date)) AS n_subnet_attacks
+  FROM truth GROUP BY target_day
+),
+preds AS (SELECT target_day, count(*) AS n FROM ewma_ranked GROUP BY target_day)
+SELECT d.target_day, CAST(coalesce(s.n_attacks, 0) AS BIGINT) AS n_attacks,
+       CAST(coalesce(s.n_subnet_attacks, 0) AS BIGINT) AS n_subnet_attacks,
+       CAST(coalesce(p.n, 0) AS BIGINT) AS n_predictions
+FROM days d LEFT JOIN tstats s USING (target_day) LEFT JOIN preds p USING (target_day)"""
+
+VICTIM_HIT_COUNTS_SQL = "WITH " + WINDOW_AGES_SQL + "," + _ewma_ranked("(0.9)", 2000) + """
+SELECT t.target_day, t.victim_id, CAST(count(*) AS BIGINT) AS n_attacks,
+       CAST(count(l.subnet) AS BIGINT) AS hit_count
+FROM truth t LEFT JOIN ewma_ranked l
+  ON l.target_day = t.target_day AND l.victim_id = t.victim_id AND l.subnet = t.subnet
+GROUP BY t.target_day, t.victim_id"""
+
+UNSEEN_PAIR_ATTACKS_SQL = "WITH " + WINDOW_AGES_SQL + """,
+pairs AS (SELECT DISTINCT target_day, victim_id, subnet FROM presence),
+known AS (SELECT DISTINCT target_day, subnet FROM presence),
+flag AS (
+  SELECT t.target_day, p.subnet IS NULL AS unseen, k.subnet IS NOT NULL AS known
+  FROM truth t
+  LEFT JOIN pairs p ON p.target_day = t.target_day AND p.victim_id = t.victim_id AND p.subnet = t.subnet
+  LEFT JOIN known k ON k.target_day = t.target_day AND k.subnet = t.subnet
+),
+agg AS (
+  SELECT target_day, count(*) AS a, count(*) FILTER (WHERE unseen) AS u,
+         count(*) FILTER (WHERE unseen AND known) AS uk
+  FROM flag GROUP BY target_day
+)
+SELECT d.target_day, CAST(coalesce(a, 0) AS BIGINT) AS n_attacks, CAST(coalesce(u, 0) AS BIGINT) AS n_unseen,
+       CAST(coalesce(uk, 0) AS BIGINT) AS n_unseen_subnet_known
+FROM days d LEFT JOIN agg USING (target_day)"""
+
+MISDATED_REPORTS_SQL = "WITH " + KEPT_ATTACKS_SQL + """
+SELECT line_id, log_day, event_date, victim_id,
+       CAST(date_diff('day', DATE '2025-03-03' + CAST(log_day - 1 AS INTEGER), event_date) AS INTEGER) AS offset_days
+FROM attacks WHERE event_date <> DATE '2025-03-03' + CAST(log_day - 1 AS INTEGER)"""
+
+REJECTED_ATTACK_LINES_SQL = "WITH " + KEPT_ATTACKS_SQL + """
+SELECT t.line_id, t.log_day,
+       CASE WHEN NOT t.arity_ok THEN 'tokens' WHEN t.short THEN 'short_token'
+            WHEN t.victim_id IS NULL THEN 'victim' WHEN strpos(t.stxt, '.') = 0 THEN 'source'
+            ELSE 'date' END AS reason,
+       l.value
+FROM typed t JOIN attack_lines l USING (line_id)
+WHERE NOT (t.arity_ok AND NOT t.short AND t.victim_id IS NOT NULL AND strpos(t.stxt, '.') > 0
+           AND t.event_date IS NOT NULL)"""
+
+DAILY_LINE_QUALITY_SQL = "WITH " + KEPT_ATTACKS_SQL + """,
+kept AS (
+  SELECT log_day, count(*) AS n_kept, count(DISTINCT (victim_id, source_ip, event_date)) AS n_reports,
+         count(*) FILTER (WHERE event_date <> DATE '2025-03-03' + CAST(log_day - 1 AS INTEGER)) AS n_misdated,
+         count(*) FILTER (WHERE event_date < DATE '2025-03-03' + CAST(log_day - 1 AS INTEGER)) AS n_late
+  FROM attacks GROUP BY log_day
+),
+alll AS (SELECT log_day, count(*) AS n_lines FROM attack_lines GROUP BY log_day)
+SELECT a.log_day, CAST(n_lines AS BIGINT) AS n_lines, CAST(coalesce(n_kept, 0) AS BIGINT) AS n_kept,
+       CAST(n_lines - coalesce(n_kept, 0) AS BIGINT) AS n_rejected,
+       CAST(coalesce(n_reports, 0) AS BIGINT) AS n_reports,
+       CAST(coalesce(n_misdated, 0) AS BIGINT) AS n_misdated, CAST(coalesce(n_late, 0) AS BIGINT) AS n_late
+FROM alll a LEFT JOIN kept k USING (log_day)"""
+
+RATING_FILE_EVALUATION_COUNTS_SQL = "WITH " + WINDOW_AGES_SQL + "," + RATING_ROWS_SQL + """,
+runs AS (SELECT DISTINCT run FROM rating_files),
+tstats AS (
+  SELECT target_day, count(*) AS n_attacks,
+         count(DISTINCT (victim_id, subnet, event_date)) AS n_subnet_attacks
+  FROM truth GROUP BY target_day
+),
+preds AS (SELECT run, target_day, count(*) AS n FROM rating_rows GROUP BY ALL)
+SELECT r.run, d.target_day, CAST(coalesce(s.n_attacks, 0) AS BIGINT) AS n_attacks,
+       CAST(coalesce(s.n_subnet_attacks, 0) AS BIGINT) AS n_subnet_attacks,
+       CAST(coalesce(p.n, 0) AS BIGINT) AS n_predictions
+FROM runs r CROSS JOIN days d LEFT JOIN tstats s ON s.target_day = d.target_day
+LEFT JOIN preds p ON p.run = r.run AND p.target_day = d.target_day"""
+
+SUBNET_CODE_COLLISIONS_SQL = "WITH " + KEPT_ATTACKS_SQL + "," + RATING_ROWS_SQL + r""",
+texts AS (SELECT subnet FROM attacks UNION SELECT subnet FROM rating_rows),
+coded AS (
+  SELECT subnet,
+         CAST(1000000000 + CAST(split_part(subnet, '.', 1) AS INTEGER) * 1000000
+              + CAST(split_part(subnet, '.', 2) AS INTEGER) * 1000
+              + CAST(split_part(subnet, '.', 3) AS INTEGER) AS INTEGER) AS subnet_id
+  FROM texts
+  WHERE regexp_full_match(subnet, '[0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}')
+    AND CAST(split_part(subnet, '.', 1) AS INTEGER) <= 255
+    AND CAST(split_part(subnet, '.', 2) AS INTEGER) <= 255
+    AND CAST(split_part(subnet, '.', 3) AS INTEGER) <= 255
+)
+SELECT subnet_id, CAST(count(*) AS BIGINT) AS n_spellings, list_sort(list(subnet)) AS spellings
+FROM coded GROUP BY subnet_id HAVING count(*) >= 2"""
+
+_FACTORS_SQL = """
+vf AS (
+  SELECT DISTINCT target_day, victim_id, features FROM victim_factors
+  WHERE features IS NOT NULL AND len(features) = 5 AND list_count(features) = 5
+),
+sf AS (
+  SELECT DISTINCT target_day, subnet, features FROM subnet_factors
+  WHERE features IS NOT NULL AND len(features) = 5 AND list_count(features) = 5
+),
+pair_scores AS (
+  SELECT v.target_day, v.victim_id, s.subnet,
+         (((v.features[1] * s.features[1] + v.features[2] * s.features[2]) + v.features[3] * s.features[3])
+          + v.features[4] * s.features[4]) + v.features[5] * s.features[5] AS score
+  FROM vf v JOIN sf s ON v.target_day = s.target_day
+),
+factor_lists AS (
+  SELECT * FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY target_day, victim_id
+                                      ORDER BY round(score, 9) DESC, subnet) AS INTEGER) AS rank
+    FROM pair_scores) WHERE rank <= 2500
+)
+"""
+
+FACTOR_PAIR_SCORES_SQL = "WITH " + _FACTORS_SQL + " SELECT * FROM pair_scores"
+
+FACTOR_TOP_K_BLACKLISTS_SQL = "WITH " + _FACTORS_SQL + " SELECT * FROM factor_lists"
+
+FACTOR_BLACKLIST_BACKTEST_SQL = "WITH " + WINDOW_AGES_SQL + "," + _FACTORS_SQL + """,
+hits AS (
+  SELECT t.target_day, count(*) AS n FROM truth t
+  JOIN factor_lists l ON l.target_day = t.target_day AND l.victim_id = t.victim_id AND l.subnet = t.subnet
+  GROUP BY t.target_day
+)
+SELECT d.target_day, CAST(coalesce(h.n, 0) AS BIGINT) AS hit_count
+FROM days d LEFT JOIN hits h USING (target_day)"""
+
+CANDIDATE_PAIRS_SQL = "WITH " + RATING_ROWS_SQL + """,
+lin AS (SELECT * FROM rating_rows WHERE run = 'linear_all'),
+v AS (SELECT DISTINCT target_day, victim_id FROM lin),
+s AS (SELECT DISTINCT target_day, subnet FROM lin),
+o AS (SELECT DISTINCT target_day, victim_id, subnet FROM lin)
+SELECT v.target_day, v.victim_id, s.subnet, o.subnet IS NOT NULL AS observed
+FROM v JOIN s ON v.target_day = s.target_day
+LEFT JOIN o ON o.target_day = v.target_day AND o.victim_id = v.victim_id AND o.subnet = s.subnet"""
+
+
+def _ridge_sql(iterations: int = 10) -> str:
+    """The equal-component ridge recursion, unrolled: b from a, then a from b."""
+    parts = [RATING_ROWS_SQL + """,
+obs AS (SELECT DISTINCT target_day, victim_id, subnet, score AS r FROM rating_rows WHERE run = 'linear_all'),
+a0 AS (SELECT DISTINCT target_day, victim_id, CAST(0.1 AS DOUBLE) AS a FROM obs)"""]
+    for i in range(1, iterations + 1):
+        parts.append(f"""
+b{i} AS (
+  SELECT o.target_day, o.subnet, sum(o.r * x.a) / (5 * sum(x.a * x.a) + 1) AS b
+  FROM obs o JOIN a{i - 1} x ON x.target_day = o.target_day AND x.victim_id = o.victim_id GROUP BY ALL
+),
+a{i} AS (
+  SELECT o.target_day, o.victim_id, sum(o.r * y.b) / (5 * sum(y.b * y.b) + 1) AS a
+  FROM obs o JOIN b{i} y ON y.target_day = o.target_day AND y.subnet = o.subnet GROUP BY ALL
+)""")
+    return ",".join(parts)
+
+
+RIDGE_FACTORS_SQL = "WITH " + _ridge_sql() + """
+SELECT target_day, 'victim' AS side, CAST(victim_id AS VARCHAR) AS entity, [a, a, a, a, a] AS features FROM a10
+UNION ALL
+SELECT target_day, 'subnet' AS side, subnet AS entity, [b, b, b, b, b] AS features FROM b10"""
+
+RIDGE_SCORES_SQL = "WITH " + _ridge_sql() + """
+SELECT x.target_day, x.victim_id, y.subnet, 5 * x.a * y.b AS score
+FROM a10 x JOIN b10 y ON x.target_day = y.target_day"""
+
+ORACLE_SQL.update({
+    "ewma_blacklists": EWMA_BLACKLISTS_SQL,
+    "linear_blacklists": LINEAR_BLACKLISTS_SQL,
+    "ewma_alpha_sweep_hits": EWMA_ALPHA_SWEEP_HITS_SQL,
+    "alpha_sweep_table": ALPHA_SWEEP_TABLE_SQL,
+    "blacklist_length_sweep": BLACKLIST_LENGTH_SWEEP_SQL,
+    "training_windows": TRAINING_WINDOWS_SQL,
+    "window_ages": WINDOW_AGES_TABLE_SQL,
+    "window_anchors": WINDOW_ANCHORS_SQL,
+    "evaluation_counts": EVALUATION_COUNTS_SQL,
+    "victim_hit_counts": VICTIM_HIT_COUNTS_SQL,
+    "unseen_pair_attacks": UNSEEN_PAIR_ATTACKS_SQL,
+    "misdated_reports": MISDATED_REPORTS_SQL,
+    "rejected_attack_lines": REJECTED_ATTACK_LINES_SQL,
+    "daily_line_quality": DAILY_LINE_QUALITY_SQL,
+    "rating_file_evaluation_counts": RATING_FILE_EVALUATION_COUNTS_SQL,
+    "subnet_code_collisions": SUBNET_CODE_COLLISIONS_SQL,
+    "factor_pair_scores": FACTOR_PAIR_SCORES_SQL,
+    "factor_top_k_blacklists": FACTOR_TOP_K_BLACKLISTS_SQL,
+    "factor_blacklist_backtest": FACTOR_BLACKLIST_BACKTEST_SQL,
+    "candidate_pairs": CANDIDATE_PAIRS_SQL,
+    "ridge_als_factors": RIDGE_FACTORS_SQL,
+    "ridge_als_scores": RIDGE_SCORES_SQL,
+})
