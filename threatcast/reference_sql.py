@@ -447,3 +447,150 @@ ORACLE_SQL.update({
     "ridge_als_factors": RIDGE_FACTORS_SQL,
     "ridge_als_scores": RIDGE_SCORES_SQL,
 })
+
+# Ridge lists: the score is summed component by component, as the dot product.
+RIDGE_BLACKLISTS_SQL = "WITH " + _ridge_sql() + """,
+ridge_scores AS (
+  SELECT x.target_day, x.victim_id, y.subnet,
+         (((x.a * y.b + x.a * y.b) + x.a * y.b) + x.a * y.b) + x.a * y.b AS score
+  FROM a10 x JOIN b10 y ON x.target_day = y.target_day
+),
+ridge_lists AS (
+  SELECT * FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY target_day, victim_id
+                                      ORDER BY round(score, 6) DESC, subnet) AS INTEGER) AS rank
+    FROM ridge_scores) WHERE rank <= 2500
+)
+SELECT * FROM ridge_lists"""
+
+RIDGE_BACKTEST_SQL = "WITH " + WINDOW_AGES_SQL + "," + _ridge_sql() + """,
+ridge_scores AS (
+  SELECT x.target_day, x.victim_id, y.subnet,
+         (((x.a * y.b + x.a * y.b) + x.a * y.b) + x.a * y.b) + x.a * y.b AS score
+  FROM a10 x JOIN b10 y ON x.target_day = y.target_day
+),
+ridge_lists AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY target_day, victim_id
+                                 ORDER BY round(score, 6) DESC, subnet) AS rank
+    FROM ridge_scores) WHERE rank <= 2500
+),
+hits AS (
+  SELECT t.target_day, count(*) AS n FROM truth t
+  JOIN ridge_lists l ON l.target_day = t.target_day AND l.victim_id = t.victim_id AND l.subnet = t.subnet
+  GROUP BY t.target_day
+)
+SELECT d.target_day, CAST(coalesce(h.n, 0) AS BIGINT) AS hit_count
+FROM days d LEFT JOIN hits h USING (target_day)"""
+
+# The three main models as one list table keyed by model.
+_MODEL_LISTS_SQL = _ewma_ranked("(0.9)", 2000) + """,
+linear AS (
+  SELECT target_day, victim_id, subnet,
+         row_number() OVER (PARTITION BY target_day, victim_id ORDER BY sum(5 - age) DESC, subnet) AS rank
+  FROM aged GROUP BY target_day, victim_id, subnet
+),
+model_lists AS (
+  SELECT 'ewma' AS model, target_day, victim_id, subnet FROM ewma_ranked
+  UNION ALL SELECT 'linear', target_day, victim_id, subnet FROM linear
+  UNION ALL SELECT 'linear_capped', target_day, victim_id, subnet FROM linear WHERE rank <= 2000
+),
+models AS (SELECT * FROM (VALUES ('ewma'), ('linear'), ('linear_capped')) v(model)),
+model_hits AS (
+  SELECT m.model, d.target_day, CAST(coalesce(h.n, 0) AS BIGINT) AS hit_count
+  FROM models m CROSS JOIN days d LEFT JOIN (
+    SELECT l.model, t.target_day, count(*) AS n FROM truth t
+    JOIN model_lists l ON l.target_day = t.target_day AND l.victim_id = t.victim_id AND l.subnet = t.subnet
+    GROUP BY ALL) h ON h.model = m.model AND h.target_day = d.target_day
+)"""
+
+MODEL_COMPARISON_SQL = "WITH " + WINDOW_AGES_SQL + "," + _MODEL_LISTS_SQL + """
+SELECT target_day,
+       CAST(sum(hit_count) FILTER (WHERE model = 'ewma') AS BIGINT) AS ewma_hits,
+       CAST(sum(hit_count) FILTER (WHERE model = 'linear') AS BIGINT) AS linear_hits,
+       CAST(sum(hit_count) FILTER (WHERE model = 'linear_capped') AS BIGINT) AS capped_linear_hits
+FROM model_hits GROUP BY target_day"""
+
+BACKTEST_SUMMARY_SQL = "WITH " + WINDOW_AGES_SQL + "," + _MODEL_LISTS_SQL + """,
+attacks_total AS (SELECT count(*) AS n FROM truth),
+preds AS (SELECT model, count(*) AS n FROM model_lists GROUP BY model)
+SELECT h.model, CAST(sum(h.hit_count) AS BIGINT) AS hits, CAST(max(a.n) AS BIGINT) AS attacks,
+       CAST(coalesce(max(p.n), 0) AS BIGINT) AS predictions,
+       CASE WHEN max(a.n) = 0 THEN NULL ELSE sum(h.hit_count) / max(a.n) END AS hit_rate
+FROM model_hits h CROSS JOIN attacks_total a LEFT JOIN preds p ON p.model = h.model
+GROUP BY h.model"""
+
+BACKTEST_RESULTS_STORE_SQL = "WITH " + WINDOW_AGES_SQL + "," + _MODEL_LISTS_SQL + """
+SELECT model, CASE WHEN model = 'ewma' THEN CAST(0.9 AS DOUBLE) END AS alpha,
+       CASE WHEN model <> 'linear' THEN 2000 END AS k, target_day, hit_count
+FROM model_hits"""
+
+WINDOW_LIST_STATS_SQL = "WITH " + WINDOW_AGES_SQL + "," + _MODEL_LISTS_SQL + """,
+stats AS (
+  SELECT model, target_day, count(DISTINCT subnet) AS n_subnets, count(DISTINCT victim_id) AS n_victims,
+         count(*) AS n_ratings
+  FROM model_lists WHERE model IN ('ewma', 'linear') GROUP BY ALL
+)
+SELECT m.model, d.target_day, CAST(coalesce(n_subnets, 0) AS BIGINT) AS n_subnets,
+       CAST(coalesce(n_victims, 0) AS BIGINT) AS n_victims, CAST(coalesce(n_ratings, 0) AS BIGINT) AS n_ratings,
+       CAST(coalesce(n_subnets * n_victims, 0) AS BIGINT) AS matrix_size,
+       CASE WHEN coalesce(n_subnets * n_victims, 0) = 0 THEN NULL ELSE n_ratings / (n_subnets * n_victims) END AS density
+FROM (VALUES ('ewma'), ('linear')) m(model) CROSS JOIN days d
+LEFT JOIN stats s ON s.model = m.model AND s.target_day = d.target_day"""
+
+
+def _window_sweep_part(w: int) -> str:
+    return f"""
+SELECT {w} AS window, d.target_day, CAST(coalesce(h.n, 0) AS BIGINT) AS hit_count
+FROM (SELECT CAST(range AS INTEGER) AS target_day FROM range({w + 1}, 18)) d
+LEFT JOIN (
+  WITH p AS (
+    SELECT DISTINCT d.target_day, a.victim_id, a.subnet, a.event_date
+    FROM attacks a JOIN (SELECT CAST(range AS INTEGER) AS target_day FROM range({w + 1}, 18)) d
+      ON a.log_day BETWEEN d.target_day - {w} AND d.target_day - 1
+  ),
+  n AS (SELECT target_day, max(event_date) AS anchor FROM p GROUP BY target_day),
+  s AS (
+    SELECT p.target_day, victim_id, subnet,
+           round(sum(CAST(0.9 AS DOUBLE) * pow(1 - CAST(0.9 AS DOUBLE), date_diff('day', event_date, anchor))), 10) AS score
+    FROM p JOIN n USING (target_day) GROUP BY ALL
+  ),
+  l AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY target_day, victim_id
+                                                ORDER BY score DESC, subnet) AS rank FROM s)
+    WHERE rank <= 2000
+  )
+  SELECT t.target_day, count(*) AS n FROM truth t
+  JOIN l ON l.target_day = t.target_day AND l.victim_id = t.victim_id AND l.subnet = t.subnet
+  GROUP BY t.target_day
+) h USING (target_day)"""
+
+
+WINDOW_LENGTH_SWEEP_SQL = ("WITH " + KEPT_ATTACKS_SQL + """,
+truth AS (SELECT DISTINCT log_day AS target_day, victim_id, source_ip, event_date, subnet FROM attacks)
+""" + "\nUNION ALL\n".join(_window_sweep_part(w) for w in (3, 5, 7)))
+
+LINEAR_LINES_SQL = "WITH " + WINDOW_AGES_SQL + """,
+linear AS (SELECT target_day, victim_id, subnet, CAST(sum(5 - age) AS BIGINT) AS score FROM aged GROUP BY ALL)"""
+
+EXPORT_RATING_FILES_SQL = LINEAR_LINES_SQL + """
+SELECT target_day, CAST(victim_id AS VARCHAR) || ',' || subnet || ',' || CAST(score AS VARCHAR) AS line
+FROM linear"""
+
+REPLACE_RATING_DAYS_SQL = LINEAR_LINES_SQL + "," + RATING_ROWS_SQL + """
+SELECT DISTINCT target_day, victim_id, subnet, CAST(score AS BIGINT) AS score
+FROM rating_rows WHERE run = 'linear_all' AND target_day NOT IN (16, 17)
+UNION
+SELECT target_day, victim_id, subnet, score FROM linear WHERE target_day IN (16, 17)"""
+
+ORACLE_SQL.update({
+    "ridge_als_blacklists": RIDGE_BLACKLISTS_SQL,
+    "ridge_als_backtest": RIDGE_BACKTEST_SQL,
+    "model_comparison": MODEL_COMPARISON_SQL,
+    "backtest_summary": BACKTEST_SUMMARY_SQL,
+    "backtest_results_store": BACKTEST_RESULTS_STORE_SQL,
+    "window_list_stats": WINDOW_LIST_STATS_SQL,
+    "window_length_sweep": WINDOW_LENGTH_SWEEP_SQL,
+    "export_rating_files": EXPORT_RATING_FILES_SQL,
+    "replace_rating_days": REPLACE_RATING_DAYS_SQL,
+})
