@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threatcast.operators.cleaning import parse_attack_lines
 from threatcast.session import fresh_dir
@@ -52,5 +53,13 @@ def staged_attacks(spark: SparkSession, lines_path: str, read_lines) -> DataFram
     if path is None:
         path = write_attacks(spark, read_lines(), fresh_dir(spark, "attacks"))
         _STAGED[key] = path
-    return spark.read.parquet(path).select(
-        "line_id", "log_day", "event_date", "victim_id", "source_ip", "subnet")
+    cols = ["line_id", "log_day", "event_date", "victim_id", "source_ip", "subnet"]
+    table = spark.read.parquet(path).select(*cols)
+    # Kept lines never have nulls.  Stating it for the join keys keeps join-inferred
+    # null filters from differing between branches of one plan, so Spark can
+    # reuse a shared scan-and-aggregate stage instead of running it twice.
+    not_null = None
+    for c in ("log_day", "victim_id", "subnet"):
+        cond = F.col(c).isNotNull()
+        not_null = cond if not_null is None else not_null & cond
+    return table.filter(not_null)
