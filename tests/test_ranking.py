@@ -33,3 +33,14 @@ def test_uncapped_ranks_are_a_permutation(spark):
     rows, df = _ratings(spark)
     ranks = rank_per_victim(df).filter("victim_id = 7770007").select("rank").collect()
     assert sorted(r.rank for r in ranks) == list(range(1, 5001))
+
+
+def test_uncapped_ranks_equal_one_full_sort(spark):
+    rows, df = _ratings(spark)
+    want = {}
+    for t, v, s, x in sorted(rows, key=lambda r: (r[0], r[1], -r[3], r[2])):
+        want.setdefault((t, v), []).append(s)
+    got = {}
+    for r in sorted(rank_per_victim(df).collect(), key=lambda r: r.rank):
+        got.setdefault((r.target_day, r.victim_id), []).append(r.subnet)
+    assert got == want

@@ -54,7 +54,7 @@ def main(argv=None) -> None:
         stats = profile.matrix_stats(lists, keys=("alpha", "target_day"))
         ratings_io.write_results(stats, os.path.join(out, "matrix_stats"), model="ewma", k=a.k)
     elif a.job == "linear-blacklists":
-        lists = L.linear_blacklist(attacks, None, a.window, a.total_days)
+        lists = L.linear_ratings(attacks, a.window, a.total_days)
         ratings_io.write_ratings(lists, os.path.join(out, "ratings"))
         stats = profile.matrix_stats(lists)
         ratings_io.write_results(stats, os.path.join(out, "matrix_stats"), model="linear")

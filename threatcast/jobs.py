@@ -149,7 +149,8 @@ def ewma_backtest(spark: SparkSession, tables: str) -> DataFrame:
 def linear_backtest(spark: SparkSession, tables: str) -> DataFrame:
     """Hits per target day of the uncapped linear-decay lists."""
     a = attacks_of(spark, tables)
-    return B.backtest(L.linear_blacklist(a, None), a, DAYS)
+    # An uncapped list holds every rated pair, so no ranking is needed to score it.
+    return B.backtest(L.linear_ratings(a), a, DAYS)
 
 
 def capped_linear_backtest(spark: SparkSession, tables: str) -> DataFrame:
@@ -243,8 +244,8 @@ def window_list_stats(spark: SparkSession, tables: str) -> DataFrame:
     a = attacks_of(spark, tables)
     lists = (L.ewma_blacklist(a, D.ALPHA, D.K).select(F.lit("ewma").alias("model"), "target_day",
                                                       "victim_id", "subnet")
-             .unionByName(L.linear_blacklist(a, None).select(F.lit("linear").alias("model"),
-                                                             "target_day", "victim_id", "subnet")))
+             .unionByName(L.linear_ratings(a).select(F.lit("linear").alias("model"),
+                                                     "target_day", "victim_id", "subnet")))
     stats = profile.matrix_stats(lists, keys=("model", "target_day"))
     models = spark.createDataFrame([("ewma",), ("linear",)], "model string")
     grid = models.select("model", F.explode(F.array(*[F.lit(d) for d in DAYS])).alias("target_day"))
@@ -286,7 +287,7 @@ def subnet_code_collisions(spark: SparkSession, tables: str) -> DataFrame:
 def export_rating_files(spark: SparkSession, tables: str) -> DataFrame:
     """Write the uncapped linear ratings as text, one folder per target day; return the lines."""
     path = fresh_dir(spark, "linear-ratings")
-    ratings_io.write_ratings(L.linear_blacklist(attacks_of(spark, tables), None), path)
+    ratings_io.write_ratings(L.linear_ratings(attacks_of(spark, tables)), path)
     return ratings_io.read_written_lines(spark, path)
 
 
@@ -296,7 +297,7 @@ def replace_rating_days(spark: SparkSession, tables: str, days=(16, 17)) -> Data
     stored = linear_run(spark, tables).select(
         "target_day", "victim_id", "subnet", F.col("score").cast("bigint").alias("score"))
     ratings_io.replace_partitions(stored, path)
-    fresh = (L.linear_blacklist(attacks_of(spark, tables), None)
+    fresh = (L.linear_ratings(attacks_of(spark, tables))
              .filter(F.col("target_day").isin(list(days)))
              .select("target_day", "victim_id", "subnet", "score"))
     ratings_io.replace_partitions(fresh, path)

@@ -21,9 +21,31 @@ def _rank(ratings: DataFrame, keys, order: Column | None) -> Column:
     return F.row_number().over(spec)
 
 
+PREFIX_CHARS = 3
+
+
 def rank_per_victim(ratings: DataFrame, keys=(), order: Column | None = None) -> DataFrame:
-    """Uncapped ranking: every row gets its ``rank`` within (keys, target_day, victim)."""
-    return ratings.withColumn("rank", _rank(ratings, keys, order))
+    """Uncapped ranking: every row gets its ``rank`` within (keys, target_day, victim).
+
+    A victim's list is ranked in buckets that preserve the order: (score, first
+    three characters of the subnet).  Each row's rank is its position inside its
+    bucket plus the number of rows in earlier buckets, read from a histogram with
+    one row per bucket.  No task sorts more than one bucket, so a victim attacked
+    from millions of subnets is ranked by many tasks, and the result is the
+    same as one sort of the whole list.
+    """
+    by = order if order is not None else F.col("score")
+    group = [*keys, "target_day", "victim_id"]
+    staged = ratings.withColumn("_ob", by).withColumn("_pre", F.substring("subnet", 1, PREFIX_CHARS))
+    bucket = [*group, "_ob", "_pre"]
+    local = F.row_number().over(Window.partitionBy(*bucket).orderBy(F.col("subnet").asc()))
+    before = Window.partitionBy(*group).orderBy(F.col("_ob").desc(), F.col("_pre").asc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (staged.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n"))
+    ranked = (staged.withColumn("_local", local).join(offsets, bucket)
+              .withColumn("rank", (F.col("_off") + F.col("_local")).cast("int")))
+    return ranked.select(*ratings.columns, "rank")
 
 
 SALT_BUCKETS = 16
@@ -47,4 +69,4 @@ def top_k_per_victim(ratings: DataFrame, k: int, keys=(), order: Column | None =
                 .orderBy(by.desc(), F.col("subnet").asc()))
         ratings = (salted.withColumn("_r", F.row_number().over(spec))
                    .filter(F.col("_r") <= k).drop("_r", "_salt"))
-    return rank_per_victim(ratings, keys, order).filter(F.col("rank") <= k)
+    return ratings.withColumn("rank", _rank(ratings, keys, order)).filter(F.col("rank") <= k)

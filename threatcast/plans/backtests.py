@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from threatcast.defaults import ALPHA, ALPHAS, K, TOTAL_DAYS, WINDOW, target_days
 from threatcast.operators.evaluation import evaluation_counts, ground_truth, hit_counts
-from threatcast.plans.blacklists import ewma_blacklist, ewma_blacklists, linear_blacklist
+from threatcast.plans.blacklists import (ewma_blacklist, ewma_blacklists, linear_blacklist,
+                                         linear_ratings)
 
 
 def backtest(blacklist: DataFrame, attacks: DataFrame, days=None, keys=(),
@@ -81,13 +82,12 @@ def model_lists(attacks: DataFrame, alpha: float = ALPHA, k: int = K,
                 window: int = WINDOW, total_days: int = TOTAL_DAYS) -> DataFrame:
     """The three main lists in one table keyed by model: ewma, linear, linear_capped."""
     ewma = ewma_blacklist(attacks, alpha, k, window, total_days)
-    linear = linear_blacklist(attacks, None, window, total_days)
-    return (ewma.select(F.lit("ewma").alias("model"), "target_day", "victim_id", "subnet", "rank")
-            .unionByName(linear.select(F.lit("linear").alias("model"), "target_day",
-                                       "victim_id", "subnet", "rank"))
-            .unionByName(linear.filter(F.col("rank") <= k)
-                         .select(F.lit("linear_capped").alias("model"), "target_day",
-                                 "victim_id", "subnet", "rank")))
+    linear = linear_ratings(attacks, window, total_days)
+    capped = linear_blacklist(attacks, k, window, total_days)
+    cols = ["target_day", "victim_id", "subnet"]
+    return (ewma.select(F.lit("ewma").alias("model"), *cols)
+            .unionByName(linear.select(F.lit("linear").alias("model"), *cols))
+            .unionByName(capped.select(F.lit("linear_capped").alias("model"), *cols)))
 
 
 MODEL_PARAMS = {"ewma": (ALPHA, K), "linear": (None, None), "linear_capped": (None, K)}
