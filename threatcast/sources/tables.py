@@ -58,9 +58,8 @@ def read_daily_logs(spark: SparkSession, root: str, days) -> DataFrame:
     """Headerless text day files ``<root>/<day>``, one per day, tagged with ``log_day``.
 
     Each path may be a file or a folder of part files.  A missing day is an
-    error, as it would leave a window silently short.  ``line_id`` is the
-    byte offset-free position proxy Spark offers for text: the file name and a
-    per-file monotonically increasing id, so lines stay distinct.
+    error, as it would leave a window silently short.  ``line_id`` is unique
+    and increases with the line's position within each file.
     """
     paths = [os.path.join(root, str(d)) for d in days]
     raw = spark.read.text(paths)
