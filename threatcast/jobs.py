@@ -25,9 +25,9 @@ from threatcast.operators.subnets import subnet_code_collisions as _collisions,
 from threatcast.operators.windows import anchor_report, attack_presence, training_windows as _tw, with_age
 from threatcast.plans import backtests as B
 from threatcast.plans import blacklists as L
-from threatcast.session import fresh_dir
+from threatcast.session import checkpoint_root, fresh_dir
 from threatcast.sources import ratings_io
-from threatcast.sources.staging import staged_attacks
+from threatcast.sources.staging import input_signature, staged_attacks
 from threatcast.sources.tables import (read_attack_lines, read_rating_lines, read_subnet_factors,
                                        read_victim_factors, table_path)
 
@@ -327,9 +327,24 @@ def candidate_pairs(spark: SparkSession, tables: str) -> DataFrame:
                     F.coalesce("observed", F.lit(False)).alias("observed")))
 
 
+_FITS: dict[tuple, tuple] = {}
+
+
+def _fitted(spark: SparkSession, tables: str, model: str, fit):
+    """One fit per session, model and rating input; its factor tables are
+    checkpointed, so lists, scores and backtests all read the same model."""
+    key = (spark.sparkContext.applicationId, model,
+           *input_signature(table_path(tables, "rating_files")))
+    if key not in _FITS:
+        checkpoint_root(spark)
+        victims, subnets = fit()
+        _FITS[key] = (victims.checkpoint(eager=True), subnets.checkpoint(eager=True))
+    return _FITS[key]
+
+
 def _ridge(spark: SparkSession, tables: str):
-    return ridge_als.train_ridge_als(linear_run(spark, tables), D.RANK, D.REG, D.ITERATIONS,
-                                     init="constant")
+    return _fitted(spark, tables, "ridge_constant", lambda: ridge_als.train_ridge_als(
+        linear_run(spark, tables), D.RANK, D.REG, D.ITERATIONS, init="constant"))
 
 
 def ridge_als_factors(spark: SparkSession, tables: str) -> DataFrame:
@@ -354,7 +369,8 @@ def ridge_als_backtest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _als_wr(spark: SparkSession, tables: str):
-    return als_wr.train_als_wr(linear_run(spark, tables), D.RANK, D.REG, D.ITERATIONS, seed=42)
+    return _fitted(spark, tables, "als_wr", lambda: als_wr.train_als_wr(
+        linear_run(spark, tables), D.RANK, D.REG, D.ITERATIONS, seed=42))
 
 
 def als_wr_factors(spark: SparkSession, tables: str) -> DataFrame:
@@ -401,6 +417,6 @@ def factor_blacklist_backtest(spark: SparkSession, tables: str) -> DataFrame:
 
 def ridge_als_spread_blacklists(spark: SparkSession, tables: str) -> DataFrame:
     """Ridge ALS lists (top 2500) from the spread start, a genuine rank-5 fit."""
-    victims, subnets = ridge_als.train_ridge_als(linear_run(spark, tables), D.RANK, D.REG,
-                                                 D.ITERATIONS, init="spread")
+    victims, subnets = _fitted(spark, tables, "ridge_spread", lambda: ridge_als.train_ridge_als(
+        linear_run(spark, tables), D.RANK, D.REG, D.ITERATIONS, init="spread"))
     return pairs.top_k_pair_scores(victims, subnets, D.RIDGE_K, D.ALS_PRECISION)

@@ -38,7 +38,7 @@ def write_attacks(spark: SparkSession, lines: DataFrame, path: str) -> str:
     return path
 
 
-def _signature(path: str) -> tuple:
+def input_signature(path: str) -> tuple:
     try:
         st = os.stat(path)
         return (path, st.st_mtime_ns, st.st_size)
@@ -48,7 +48,7 @@ def _signature(path: str) -> tuple:
 
 def staged_attacks(spark: SparkSession, lines_path: str, read_lines) -> DataFrame:
     """The typed attack table for a raw-log location, parsed at most once per session."""
-    key = (spark.sparkContext.applicationId, *_signature(lines_path))
+    key = (spark.sparkContext.applicationId, *input_signature(lines_path))
     path = _STAGED.get(key)
     if path is None:
         path = write_attacks(spark, read_lines(), fresh_dir(spark, "attacks"))
