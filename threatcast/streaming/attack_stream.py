@@ -9,10 +9,11 @@ by ``foreachBatch`` with idempotent writes only:
   replayed batch rewrites exactly its own files and nothing is lost or doubled;
 * exact distinct counts of each day touched are recomputed from the stored
   day and overwrite that day's row in ``daily_cardinalities/``;
-* when day file d arrives, the list published for target day d is scored
-  against it (``hits/``), then the list for d + 1 is built from the five stored
-  day files d-4..d and published (``lists/``).  Only those five days are read:
-  the stored day partitions are the operator's state.
+* when day file d arrives, the list for d + 1 is built from the five stored
+  day files d-4..d and published (``lists/``), and the list published for
+  target day d is scored against day file d (``hits/``).  Only the days the
+  new windows need are read: the stored day partitions are the state.  All
+  days of one micro-batch are published and scored in one plan each.
 
 The stream's checkpoint records which files were processed; after a stop the
 next start resumes with the first unprocessed file, and because every write
@@ -64,23 +65,25 @@ class AttackStreamJob:
         return (spark.read.parquet(self.path("attacks"))
                 .filter(F.col("log_day").between(lo, hi)).select(*ATTACK_COLUMNS))
 
-    def publish_list(self, spark: SparkSession, target: int) -> None:
-        """Build the list for ``target`` from files target-W..target-1 and publish it."""
-        lo = target - self.window
-        window = (self.stored_attacks(spark, lo, target - 1)
-                  .withColumn("log_day", F.col("log_day") - F.lit(lo - 1)))
-        lists = (ewma_blacklist(window, self.alpha, self.k, self.window, self.window + 1)
-                 .withColumn("target_day", F.lit(target)))
+    def publish_lists(self, spark: SparkSession, targets: list[int]) -> None:
+        """Build and publish the lists for ``targets`` from their stored windows, in one plan."""
+        if not targets:
+            return
+        lo, hi = min(targets), max(targets)
+        window = self.stored_attacks(spark, lo - self.window, hi - 1)
+        lists = (ewma_blacklist(window, self.alpha, self.k, self.window, hi)
+                 .filter(F.col("target_day").isin(targets)))
         _overwrite(lists, self.path("lists"), "target_day")
 
-    def score_day(self, spark: SparkSession, day: int) -> None:
-        """Score the list published for ``day`` against day file ``day``."""
+    def score_days(self, spark: SparkSession, days: list[int]) -> None:
+        """Score the lists published for ``days`` against those day files, in one plan."""
         lists_path = self.path("lists")
-        if not _exists(spark, lists_path):
+        if not days or not _exists(spark, lists_path):
             return
-        lists = spark.read.parquet(lists_path).filter(F.col("target_day") == day)
-        truth = ground_truth(self.stored_attacks(spark, day, day))
-        _overwrite(hit_counts(lists, truth, [day]), self.path("hits"), "target_day")
+        lists = spark.read.parquet(lists_path).filter(F.col("target_day").isin(days))
+        truth = ground_truth(self.stored_attacks(spark, min(days), max(days))
+                             .filter(F.col("log_day").isin(days)))
+        _overwrite(hit_counts(lists, truth, days), self.path("hits"), "target_day")
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -99,17 +102,23 @@ class AttackStreamJob:
         counts = daily_cardinalities(self.stored_attacks(spark, days[0], days[-1])
                                      .filter(F.col("log_day").isin(days)))
         _overwrite(counts, self.path("daily_cardinalities"), "log_day")
-        for day in days:
-            if day >= self.window + 1:
-                self.score_day(spark, day)
-            if day >= self.window:
-                self.publish_list(spark, day + 1)
+        # Day file d completes the window of target d + 1 and is the truth of
+        # target d, whose list was published when d - 1 arrived (possibly in
+        # this same batch, so lists are published before days are scored).
+        self.publish_lists(spark, [d + 1 for d in days if d >= self.window])
+        self.score_days(spark, [d for d in days if d >= self.window + 1])
 
     def start(self, spark: SparkSession, landing_dir: str, checkpoint_dir: str,
-              available_now: bool = True, max_files: int = 1):
-        """Start the stream over ``landing_dir``; returns the ``StreamingQuery``."""
-        source = (spark.readStream.schema(LINES_SCHEMA)
-                  .option("maxFilesPerTrigger", max_files).parquet(landing_dir))
+              available_now: bool = True, max_files: int | None = None):
+        """Start the stream over ``landing_dir``; returns the ``StreamingQuery``.
+
+        Each micro-batch takes the day files that have arrived (at most
+        ``max_files`` when given).
+        """
+        reader = spark.readStream.schema(LINES_SCHEMA)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        source = reader.parquet(landing_dir)
         writer = (source.writeStream.foreachBatch(self.handle_batch)
                   .option("checkpointLocation", checkpoint_dir))
         writer = writer.trigger(availableNow=True) if available_now else writer
