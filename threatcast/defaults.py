@@ -1,6 +1,6 @@
 """Default parameters of the blacklisting experiment.
 
-These are the settings of the original study: 17 day files, five-day training
+The standard experiment: 17 day files, five-day training
 windows (so target days 6..17), eight EWMA decay rates, list lengths and the
 rank/regularisation of the factorisation models.
 """
@@ -9,7 +9,7 @@ rank/regularisation of the factorisation models.
 TOTAL_DAYS = 17
 WINDOW = 5
 
-# EWMA decay rates swept by the study: 0.60, 0.65, ..., 0.95.
+# EWMA decay rates of the alpha sweep: 0.60, 0.65, ..., 0.95.
 ALPHAS = (0.60, 0.65, 0.70, 0.75, 0.80, 0.85, 0.90, 0.95)
 ALPHA = 0.9
 

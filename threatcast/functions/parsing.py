@@ -3,7 +3,7 @@
 Log lines are not CSV: they are split on every comma, quotes included, after
 trailing commas are removed, and each token is "unquoted" by dropping its first
 and last character whatever they are.  A comma inside a quoted note therefore
-adds a token and the line is rejected, exactly as the original tool behaves.
+adds a token and the line is rejected.
 """
 
 from __future__ import annotations

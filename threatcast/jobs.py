@@ -5,7 +5,7 @@ Each job takes a ``SparkSession`` and the folder that holds the Parquet tables
 returns a lazy DataFrame.  Jobs whose purpose is to store something (typed
 attacks, rating text, result tables) write below the session's shared
 checkpoint folder and return what they wrote, read back.  The functions wire
-readers to operators with the study's default parameters.
+readers to operators with the default parameters of ``threatcast.defaults``.
 """
 
 from __future__ import annotations
