@@ -86,3 +86,20 @@ def test_first_ridge_half_step(spark):
     assert got["010.000.002"] == pytest.approx(4 / 11)
     assert got["010.000.003"] == pytest.approx(2 / 7)
     assert got["089.098.123"] == pytest.approx(8 / 11)
+
+
+def test_row_dated_ahead_moves_every_victims_anchor(spark):
+    from fixtures import GOLDEN_ROWS, attacks_frame
+    from threatcast.operators.windows import anchor_report, attack_presence, with_age
+    # Made-up misdated rows: file 3 carries a report dated one day ahead and one years old.
+    rows = GOLDEN_ROWS + [(3, "2024-01-04", 1, "010.000.009.001"), (2, "2019-06-01", 2, "010.000.008.001")]
+    a = attacks_frame(spark, rows)
+    aged = {(r.victim_id, r.subnet, str(r.event_date)): (str(r.anchor), r.age)
+            for r in with_age(attack_presence(a, W, N)).collect()}
+    assert aged[(2, "010.000.002", "2024-01-03")] == ("2024-01-04", 1)
+    assert aged[(2, "010.000.008", "2019-06-01")][1] > 1000
+    lin = {(r.victim_id, r.subnet): r.score for r in linear_blacklist(a, None, W, N).collect()}
+    assert lin[(2, "010.000.008")] < 0  # weights are not clamped
+    assert lin[(1, "010.000.009")] == 3
+    rep = anchor_report(a, "2024-01-01", W, N).collect()[0]
+    assert (str(rep.anchor), rep.anchor_shift, rep.n_ahead) == ("2024-01-04", 1, 1)
