@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatcast.defaults import ALPHA, ALPHAS, K, TOTAL_DAYS, WINDOW, target_days
-from threatcast.operators.evaluation import evaluation_counts, ground_truth, hit_counts
+from threatcast.operators.evaluation import (evaluation_counts, ground_truth, hit_counts,
+                                             truth_counts)
 from threatcast.plans.blacklists import (ewma_blacklist, ewma_blacklists, linear_blacklist,
                                          linear_ratings)
 
@@ -109,18 +110,25 @@ def model_backtests(attacks: DataFrame, alpha: float = ALPHA, k: int = K,
 
 def model_summary(attacks: DataFrame, alpha: float = ALPHA, k: int = K,
                   window: int = WINDOW, total_days: int = TOTAL_DAYS) -> DataFrame:
-    """Per model over all target days: hits, truth attacks, list entries, hit rate."""
+    """Per model over all target days: hits, truth attacks, list entries, hit rate.
+
+    One left join of every list row with the reports of its pair gives both the
+    list entries and the hits, so each model's lists are built once.
+    """
     spark = attacks.sparkSession
     days = target_days(window, total_days)
     lists = model_lists(attacks, alpha, k, window, total_days)
-    models = spark.createDataFrame([("ewma",), ("linear",), ("linear_capped",)], "model string")
-    truth = ground_truth(attacks)
-    hits = hit_counts(lists, truth, days, keys=["model"], key_values=models)
-    counts = evaluation_counts(lists, truth, days, keys=["model"], key_values=models)
-    per_day = hits.join(counts, ["model", "target_day"])
-    return (per_day.groupBy("model")
-            .agg(F.sum("hit_count").cast("bigint").alias("hits"),
-                 F.sum("n_attacks").cast("bigint").alias("attacks"),
-                 F.sum("n_predictions").cast("bigint").alias("predictions"))
-            .select("model", "hits", "attacks", "predictions",
-                    F.try_divide(F.col("hits").cast("double"), F.col("attacks")).alias("hit_rate")))
+    truth = ground_truth(attacks, days)
+    pair = ["target_day", "victim_id", "subnet"]
+    per_model = (lists.join(truth_counts(truth), pair, "left").groupBy("model")
+                 .agg(F.coalesce(F.sum("n_reports"), F.lit(0)).cast("bigint").alias("hits"),
+                      F.count(F.lit(1)).cast("bigint").alias("predictions")))
+    total = truth.groupBy(F.lit(1).alias("_one")).agg(F.count(F.lit(1)).alias("attacks"))
+    models = spark.createDataFrame([("ewma", 1), ("linear", 1), ("linear_capped", 1)],
+                                   "model string, _one int")
+    out = (models.join(F.broadcast(total), "_one", "left").join(per_model, "model", "left"))
+    return out.select(
+        "model", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
+        F.coalesce("attacks", F.lit(0)).cast("bigint").alias("attacks"),
+        F.coalesce("predictions", F.lit(0)).cast("bigint").alias("predictions"),
+        F.try_divide(F.col("hits").cast("double"), F.col("attacks")).alias("hit_rate"))
