@@ -37,12 +37,9 @@ def truth_counts(truth: DataFrame) -> DataFrame:
     return truth.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n_reports"))
 
 
-def day_grid(days, keys: DataFrame | None = None) -> DataFrame | None:
-    """Rows for every target day, once per distinct key row when keys are given."""
-    arr = F.array(*[F.lit(int(d)) for d in days])
-    if keys is None:
-        return None
-    return keys.select("*", F.explode(arr).alias("target_day"))
+def day_grid(days, keys: DataFrame) -> DataFrame:
+    """Every key row once per target day (keys are few: models, runs, alphas)."""
+    return keys.select("*", F.explode(F.array(*[F.lit(int(d)) for d in days])).alias("target_day"))
 
 
 def _days_frame(spark, days) -> DataFrame:
