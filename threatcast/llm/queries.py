@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatcast.llm import byte_bpe, sharding, url_filter, warc_package
+from threatcast.llm import byte_bpe, decontamination, passages, sharding, toxicity, url_filter, warc_package
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,6 +24,21 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc_package.archive_round_trip(table(spark, tables_dir, "pages"))
 
 
+def scored_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's toxicity, as the labels mark it."""
+    return toxicity.score_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the benchmark items that documents hold."""
+    return decontamination.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the passages that documents share, with the first document that has each."""
+    return passages.find_repeats(table(spark, tables_dir, "documents"))
+
+
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shuffle the documents into 24 shards and report each row's shard and slot."""
     return sharding.shard_report(table(spark, tables_dir, "documents"))

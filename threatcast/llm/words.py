@@ -18,6 +18,9 @@ _odd = lambda n: _rng.integers(1 << 62, size=n, dtype=np.uint64) * np.uint64(2)
 BYTE_CODES = _odd(256)
 BYTE_CODES[65:91] = BYTE_CODES[97:123]
 BYTE_CODES[[9, 10, 11, 12, 13, 32]] = 0
+# The same codes with every ASCII byte but letters as a separator.
+LETTER_CODES = BYTE_CODES.copy()
+LETTER_CODES[[b for b in range(128) if not chr(b).isalpha()]] = 0
 PLACE, SHORT, ORDER = _odd(1), _odd(1)[0], _odd(WIDTH * 4)
 
 
@@ -36,9 +39,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the words of UTF-8 ``data``, where each text's words begin and end, and each word's first byte."""
-    codes = BYTE_CODES[data]
+def hash_words(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = BYTE_CODES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words of UTF-8 ``data``, where each text's words begin and end, and each word's first byte.
+
+    Bytes whose code is 0 separate words.
+    """
+    codes = codes[data]
     solid = codes != 0
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
@@ -68,10 +74,10 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         first = last
 
 
-def word_blocks(column: pa.Array) -> Iterator[Block]:
+def word_blocks(column: pa.Array, codes: np.ndarray = BYTE_CODES) -> Iterator[Block]:
     """The words of every text, in order."""
     for first, data, offsets in text_blocks(column):
-        words, ends, _ = hash_words(data, offsets)
+        words, ends, _ = hash_words(data, offsets, codes)
         yield Block(first, words, ends)
 
 
