@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatcast.llm import byte_bpe, decontamination, passages, sharding, toxicity, url_filter, warc_package
+from threatcast.llm import (
+    byte_bpe,
+    decontamination,
+    neighbours,
+    passages,
+    sharding,
+    shingle_join,
+    toxicity,
+    url_filter,
+    warc_package,
+)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,6 +39,16 @@ def scored_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity.score_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the five nearest vectors of every fiftieth one."""
+    return neighbours.nearest(table(spark, tables_dir, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group the documents whose word shingles are similar."""
+    return shingle_join.similar_groups(table(spark, tables_dir, "documents"))
+
+
 def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the benchmark items that documents hold."""
     return decontamination.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
