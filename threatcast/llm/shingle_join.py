@@ -89,13 +89,32 @@ def fingerprint(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum() ^ np.uint64(shingles.size)]))[0].view(np.int64)) if shingles.size else 0
 
 
+def parity(shingles: np.ndarray) -> bytes:
+    """One bit for each place that an odd number of shingles falls on; about as many places as shingles.
+
+    Two sets differ in at least as many shingles as their parities differ in bits.
+    """
+    places = max(16, 1 << (shingles.size - 1).bit_length()) if shingles.size else 16
+    odd = np.bincount((shingles & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
+def differing_bits(one: bytes, other: bytes) -> int:
+    """Bits in which two parities differ, the longer one folded to the length of the other."""
+    one, other = (np.frombuffer(x, np.uint8) for x in sorted((one, other), key=len))
+    while other.size > one.size:
+        other = other[:other.size // 2] ^ other[other.size // 2:]
+    return int(np.bitwise_count(one ^ other).sum())
+
+
 def _sizes(docs: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
-            found = [(s.size, fingerprint(s)) for _, s in shingle_sets(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([f[i] for f in found], pa.int64()) for i in (0, 1))], names=["id", "size", "print"])
+            found = [(s.size, fingerprint(s), parity(s)) for _, s in shingle_sets(batch.column(1))]
+            columns = (pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary())))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "size", "print", "parity"])
 
-    return docs.mapInArrow(run, "id bigint, size bigint, print bigint")
+    return docs.mapInArrow(run, "id bigint, size bigint, print bigint, parity binary")
 
 
 def _meetings(docs: DataFrame, buckets: int) -> DataFrame:
@@ -158,10 +177,15 @@ def _meetings(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar enough."""
+    """The pairs ``a``, ``b`` whose sets are similar enough; sizes and parities rule most others out."""
+    @F.pandas_udf(T.IntegerType())
+    def differing(one, other):
+        return type(one)([differing_bits(x, y) for x, y in zip(one, other)], dtype="int32")
+
     for end in ("a", "b"):
-        pairs = pairs.join(sizes.toDF(end, f"{end}_size"), end)
-    pairs = stored(pairs.where("4 * least(a_size, b_size) >= 3 * greatest(a_size, b_size)").select("a", "b"), "set-pairs")
+        pairs = pairs.join(sizes.toDF(end, f"{end}_size", f"{end}_parity"), end)
+    pairs = pairs.where("4 * least(a_size, b_size) >= 3 * greatest(a_size, b_size)")
+    pairs = stored(pairs.where(7 * differing("a_parity", "b_parity") <= F.col("a_size") + F.col("b_size")).select("a", "b"), "set-pairs")
     needed = pairs.select("a").union(pairs.select("b")).distinct()
     bits = id_filter(F.col("a"), needed)
 
@@ -198,7 +222,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     source = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     rows = stored(_sizes(source), "set-sizes")
-    prints = rows.where("size > 0").groupBy("print").agg(F.min("id").alias("first"), F.first("size").alias("size"))
+    prints = rows.where("size > 0").groupBy("print").agg(F.min("id").alias("first"), F.first("size").alias("size"), F.first("parity").alias("parity"))
     sizes = stored(prints, "prints")
     total = rows.agg(F.sum("size")).first()[0] or 0
     met = stored(_meetings(source, total // BUCKET + 1), "set-meetings")
@@ -206,7 +230,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     # First every set meets the smallest of each party; most parties then turn out to be one component.
     heads = met.join(met.groupBy("party").agg(F.min("print").alias("head")), "party")
     pairs = heads.where("print != head").select(F.col("head").alias("a"), F.col("print").alias("b")).distinct()
-    size_of = sizes.select("print", "size")
+    size_of = sizes.select("print", "size", "parity")
     links = stored(_verified(source, pairs, size_of), "links")
     label = components(links).toDF("print", "label")
     # In the others, sets of different components meet, but for the parties that a set may leave out.
