@@ -176,6 +176,34 @@ def _meetings(docs: DataFrame, buckets: int) -> DataFrame:
             .groupBy("party", "print").agg(F.sum("weight").alias("weight"), F.max("members").alias("members"), F.min("spare").alias("spare")))
 
 
+def _likely_pairs(table: pa.Table) -> pa.Table:
+    """Pairs within each party that are in different components and that sizes and parities do not rule out.
+
+    Every set that asks is compared with its whole party, block by block; only what passes leaves the task.
+    """
+    table = table.sort_by("party")
+    party, prints, label, size = (table.column(c).to_numpy() for c in ("party", "print", "label", "size"))
+    asks, raw = table.column("asks").is_valid().to_numpy(), table.column("parity").to_pylist()
+    found = [np.empty((2, 0), np.int64)]
+    for group in np.split(np.arange(party.size), np.flatnonzero(np.diff(party)) + 1):
+        lengths = np.array([len(raw[i]) for i in group])
+        bits = {n: np.frombuffer(b"".join(raw[i] for i in group[lengths == n]), np.uint8).reshape(-1, n) for n in np.unique(lengths)}
+        for n, one in bits.items():
+            rows = np.flatnonzero(asks[group[lengths == n]])
+            for m, other in bits.items():
+                width = min(n, m)
+                left, right = (np.bitwise_xor.reduce(x.reshape(len(x), x.shape[1] // width, width), axis=1) for x in (one[rows], other))
+                step = max(1, (16 << 20) // max(right.size, 1))
+                for start in range(0, rows.size, step):
+                    mine, others = group[lengths == n][rows[start:start + step]], group[lengths == m]
+                    apart = np.bitwise_count(left[start:start + step, None] ^ right[None]).sum(2, dtype=np.int64)
+                    near = 7 * apart <= size[mine][:, None] + size[others][None]
+                    i, j = np.nonzero(near & (label[mine][:, None] != label[others][None]))
+                    found.append(np.sort([prints[mine[i]], prints[others[j]]], axis=0))
+    a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+    return pa.table({"a": a, "b": b})
+
+
 def _verified(docs: DataFrame, pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar enough; sizes and parities rule most others out."""
     @F.pandas_udf(T.IntegerType())
@@ -239,10 +267,10 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     open_ = stored(known.join(mixed, "party"), "open-parties")
     dearest = Window.partitionBy("print").orderBy(F.desc("members"), "party").rowsBetween(Window.unboundedPreceding, 0)
     asking = open_.withColumn("left_out", F.sum("weight").over(dearest)).where("left_out > spare")
-    others = open_.select("party", F.col("print").alias("b"), F.col("label").alias("b_label"))
-    more = (asking.join(others, "party").where("label != b_label")
-            .select(F.least("print", "b").alias("a"), F.greatest("print", "b").alias("b")).distinct()
-            .join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
+    asks = asking.select("party", "print", F.lit(True).alias("asks"))
+    members = open_.select("party", "print", "label").join(asks, ["party", "print"], "left").join(size_of, "print")
+    more = (members.withColumn("task", F.pmod("party", F.lit(32 * (total // BUCKET + 1))))
+            .groupBy("task").applyInArrow(_likely_pairs, "a bigint, b bigint").distinct())
     label = components(links.union(_verified(source, more, size_of))).toDF("print", "label")
 
     grouped = sizes.join(label, "print", "left").withColumn("label", F.coalesce("label", "print"))
