@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from threatcast.llm import (
     byte_bpe,
     decontamination,
+    language_model,
     neighbours,
     passages,
     sharding,
@@ -34,6 +35,13 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc_package.archive_round_trip(table(spark, tables_dir, "pages"))
 
 
+def scored_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document by a language model of six sevenths of them."""
+    docs = table(spark, tables_dir, "documents")
+    remainder = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7
+    return language_model.score_documents(docs, remainder == 2)
+
+
 def scored_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document's toxicity, as the labels mark it."""
     return toxicity.score_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
