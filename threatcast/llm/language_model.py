@@ -94,8 +94,8 @@ def _joined(table: pa.Table, name: str, kind) -> np.ndarray:
 def token_statistics(docs: DataFrame, buckets: int) -> DataFrame:
     """From rows of ``row``, ``learns`` and ``text``: what the exact token counts of the learning rows say.
 
-    For each row several lines of ``row``, ``tokens``, ``known`` (tokens with a count) and ``logs`` (their sum
-    of log10(count + 1)).  Row -1 has the learning rows' tokens, distinct tokens and tokens seen once.
+    For each row ``row``, ``tokens``, ``known`` (tokens with a count) and ``logs`` (their sum of
+    log10(count + 1)).  Row -1 has the learning rows' tokens, distinct tokens and tokens seen once.
     """
     def words(batches):
         for batch in batches:
@@ -117,12 +117,18 @@ def token_statistics(docs: DataFrame, buckets: int) -> DataFrame:
         ids, row = np.unique(rows, return_inverse=True)
         sums = [np.bincount(row, w, ids.size) for w in (times, times * (held > 0), times * np.log10(held + 1))]
         totals = [counts.sum(), (counts > 0).sum(), (counts == 1).sum()]
-        found = [np.append(s, t) for s, t in zip(sums, totals)]
-        return pa.table({"row": np.append(ids, -1), "tokens": found[0].astype(np.int64), "known": found[1].astype(np.int64), "logs": found[2]})
-
-    return (docs.mapInArrow(words, "key bigint, part0 binary, part1 binary, part2 binary")
-            .groupBy("key").applyInArrow(count, "row bigint, tokens bigint, known bigint, logs double")
-            .groupBy("row").agg(F.sum("tokens").alias("tokens"), F.sum("known").alias("known"), F.sum("logs").alias("logs")))
+        found = [np.append(s, t).astype(float) for s, t in zip(sums, totals)]
+        ids = np.append(ids, -1)
+        return pa.Table.from_batches([_packed(ids % buckets, ids, *found)])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        ids, row = np.unique(_joined(table, "part0", np.int64), return_inverse=True)
+        sums = [np.bincount(row, _joined(table, f"part{i}", np.float64), ids.size) for i in (1, 2, 3)]
+        return pa.table({"row": ids, "tokens": sums[0].astype(np.int64), "known": sums[1].astype(np.int64), "logs": sums[2]})
+
+    packed = "key bigint, part0 binary, part1 binary, part2 binary"
+    return (docs.mapInArrow(words, packed).groupBy("key").applyInArrow(count, f"{packed}, part3 binary")
+            .groupBy("key").applyInArrow(add_up, "row bigint, tokens bigint, known bigint, logs double"))
 
 
 def build_filter(docs: DataFrame, size: int, tasks: int) -> np.ndarray:
