@@ -27,8 +27,8 @@ def shard_of(key: Column, shards: int, seed: int = 0) -> Column:
 
 
 def write_shards(docs: DataFrame, shards: int, folder: str, key: str = "doc_id", text: str = "text",
-                 seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> None:
-    """Write all rows as Parquet, partitioned by ``shard``, in a random order that the seed fixes.
+                 seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """Write all rows as Parquet, partitioned by ``shard``, in a random order that the seed fixes; returns them.
 
     ``bucket`` and ``place`` give each row's bucket within the shard and its place there.  Rows with equal
     keys share a shard, null keys included.
@@ -50,8 +50,9 @@ def write_shards(docs: DataFrame, shards: int, folder: str, key: str = "doc_id",
         order = np.random.default_rng([seed, shard, bucket]).permutation(order)
         return group.take(pa.array(order)).append_column("place", pa.array(np.arange(order.size), pa.int32()))
 
-    (scattered.groupBy("shard", "bucket").applyInArrow(shuffle, schema)
-     .write.partitionBy("shard").parquet(folder))
+    shuffled = scattered.groupBy("shard", "bucket").applyInArrow(shuffle, schema)
+    shuffled.write.partitionBy("shard").parquet(folder)
+    return docs.sparkSession.read.schema(shuffled.schema).parquet(folder)
 
 
 def read_slots(written: DataFrame) -> DataFrame:
@@ -65,8 +66,7 @@ def read_slots(written: DataFrame) -> DataFrame:
 def shard_report(docs: DataFrame, shards: int = 24) -> DataFrame:
     """Shard the documents and say where each row went, read from the written files."""
     folder = fresh_dir(docs.sparkSession, "shards")
-    write_shards(docs.select("doc_id", "text"), shards, folder)
-    rows = read_slots(docs.sparkSession.read.parquet(folder))
+    rows = read_slots(write_shards(docs.select("doc_id", "text"), shards, folder))
     return rows.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("key").alias("law"),
