@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from fixtures import quoted_line
 from threatcast.operators.cleaning import (parse_attack_lines, parse_rating_lines,
                                            rejected_attack_lines, usable_factors)
 
@@ -78,3 +79,12 @@ def test_usable_factors(spark):
         [(6, 1, [1.0] * 5), (6, 1, [1.0] * 5), (6, 2, None), (6, 3, [1.0] * 4), (6, 4, [1.0, None, 1.0, 1.0, 1.0])],
         "target_day int, victim_id int, features array<double>")
     assert [r.victim_id for r in usable_factors(df, "victim_id").collect()] == [1]
+
+
+def test_line_breaks_are_part_of_a_line(spark):
+    """A carriage return or line feed at the end of a field or line is never trimmed."""
+    good = quoted_line("2025-03-05", "17", "010.000.001.001")
+    lines = [good, good + ",", good + ",\r", quoted_line("2025-03-05", "17\r", "010.000.001.001"),
+             quoted_line("2025-03-05\n", "17", "010.000.001.001"), quoted_line("0000-03-05", "17", "010.000.001.001")]
+    raw = spark.createDataFrame([(i, 3, v) for i, v in enumerate(lines)], "line_id bigint, log_day int, value string")
+    assert sorted(r["line_id"] for r in parse_attack_lines(raw).collect()) == [0, 1]

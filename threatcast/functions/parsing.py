@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 INT_MAX = 2147483647
 
 # A report date: 4-digit year, 1- or 2-digit month and day, dash separated.
-DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+DATE_PATTERN = r"^(?!0000)([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 # An integer id: 1 to 10 ASCII digits (the value is checked separately).
-DIGITS_PATTERN = r"^[0-9]{1,10}$"
+DIGITS_PATTERN = r"^[0-9]{1,10}\z"
 # A finite decimal number, optionally signed, with optional fraction and exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def line_tokens(value: Column) -> Column:
     """Tokens of a log line: strip all trailing commas, then split on every comma."""
-    return F.split(F.regexp_replace(value, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(value, r",+\z", ""), ",", -1)
 
 
 def token(tokens: Column, position: int) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SUBNET_PATTERN = r"^([0-9]{1,3})[.]([0-9]{1,3})[.]([0-9]{1,3})$"
+SUBNET_PATTERN = r"^([0-9]{1,3})[.]([0-9]{1,3})[.]([0-9]{1,3})\z"
 
 
 def subnet_id(subnet: Column) -> Column:

@@ -15,7 +15,7 @@ from threatcast.functions.parsing import (calendar_date, finite_number, int_id,
 # Rejection reasons, in the order the rules are checked.
 REASONS = ("tokens", "short_token", "victim", "source", "date")
 
-SHORT_TOKEN_PATTERN = r"(^|,)[^,]?(,|$)"
+SHORT_TOKEN_PATTERN = r"(^|,)[^,]?(,|\z)"
 
 ATTACK_COLUMNS = ("line_id", "log_day", "event_date", "victim_id", "source_ip", "subnet")
 
@@ -27,7 +27,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     removed, every token has at least two characters, field 3 unquotes to an
     integer victim id, field 5 to a dotted source and field 1 to a real date.
     """
-    trimmed = F.regexp_replace(F.col("value"), ",+$", "")
+    trimmed = F.regexp_replace(F.col("value"), r",+\z", "")
     staged = lines.withColumn("_tokens", line_tokens(F.col("value")))
     t = F.col("_tokens")
     fields = F.struct(

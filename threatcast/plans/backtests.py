@@ -131,4 +131,4 @@ def model_summary(attacks: DataFrame, alpha: float = ALPHA, k: int = K,
         "model", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
         F.coalesce("attacks", F.lit(0)).cast("bigint").alias("attacks"),
         F.coalesce("predictions", F.lit(0)).cast("bigint").alias("predictions"),
-        F.try_divide(F.col("hits").cast("double"), F.col("attacks")).alias("hit_rate"))
+        F.try_divide(F.coalesce("hits", F.lit(0)).cast("double"), F.col("attacks")).alias("hit_rate"))
