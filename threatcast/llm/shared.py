@@ -15,6 +15,7 @@ from threatcast.session import fresh_dir
 
 FILTER_BITS = 1 << 25
 CHUNKS = 64
+TASK_ROWS = 250_000  # narrow rows that one task of a small table holds
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -24,6 +25,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_few_tasks(df: DataFrame, rows: int) -> DataFrame:
+    """``df``, a grouped table of about so many narrow rows, with partitions merged where they would be tiny.
+
+    Not for joins: a task would hold the memory of all partitions that it merges.
+    """
+    return df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, rows // TASK_ROWS))
+
+
 def _slots(ids: np.ndarray) -> np.ndarray:
     """Two places in the filter for each id."""
     mixed = mix(ids.astype(np.int64).view(np.uint64))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threatcast.llm.components import components
-from threatcast.llm.shared import id_filter, may_hold, stored
+from threatcast.llm.shared import id_filter, in_few_tasks, may_hold, stored
 from threatcast.llm.words import mix, shingle_sets
 
 SMALL = 8  # segments up to which a band indexes deletions
@@ -197,6 +197,7 @@ def _likely_pairs(table: pa.Table) -> pa.Table:
                 for start in range(0, rows.size, step):
                     mine, others = group[lengths == n][rows[start:start + step]], group[lengths == m]
                     apart = np.bitwise_count(left[start:start + step, None] ^ right[None]).sum(2, dtype=np.int64)
+                    apart = np.maximum(apart, np.abs(size[mine][:, None] - size[others][None]))
                     near = 7 * apart <= size[mine][:, None] + size[others][None]
                     i, j = np.nonzero(near & (label[mine][:, None] != label[others][None]))
                     found.append(np.sort([prints[mine[i]], prints[others[j]]], axis=0))
@@ -204,8 +205,8 @@ def _likely_pairs(table: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar enough; sizes and parities rule most others out."""
+def _not_ruled_out(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` that sizes and parities leave possible."""
     @F.pandas_udf(T.IntegerType())
     def differing(one, other):
         return type(one)([differing_bits(x, y) for x, y in zip(one, other)], dtype="int32")
@@ -213,8 +214,13 @@ def _verified(docs: DataFrame, pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         pairs = pairs.join(sizes.toDF(end, f"{end}_size", f"{end}_parity"), end)
     pairs = pairs.where("4 * least(a_size, b_size) >= 3 * greatest(a_size, b_size)")
-    pairs = stored(pairs.where(7 * differing("a_parity", "b_parity") <= F.col("a_size") + F.col("b_size")).select("a", "b"), "set-pairs")
-    needed = pairs.select("a").union(pairs.select("b")).distinct()
+    return pairs.where(7 * differing("a_parity", "b_parity") <= F.col("a_size") + F.col("b_size")).select("a", "b")
+
+
+def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets are similar enough."""
+    pairs = stored(pairs, "set-pairs")
+    needed = in_few_tasks(pairs.select("a").union(pairs.select("b")).distinct(), 2 * pairs.count())
     bits = id_filter(F.col("a"), needed)
 
     def sets(batches):
@@ -259,7 +265,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     heads = met.join(met.groupBy("party").agg(F.min("print").alias("head")), "party")
     pairs = heads.where("print != head").select(F.col("head").alias("a"), F.col("print").alias("b")).distinct()
     size_of = sizes.select("print", "size", "parity")
-    links = stored(_verified(source, pairs, size_of), "links")
+    links = stored(_verified(source, _not_ruled_out(pairs, size_of)), "links")
     label = components(links).toDF("print", "label")
     # In the others, sets of different components meet, but for the parties that a set may leave out.
     known = met.join(label, "print", "left").withColumn("label", F.coalesce("label", "print"))
@@ -271,7 +277,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     members = open_.select("party", "print", "label").join(asks, ["party", "print"], "left").join(size_of, "print")
     more = (members.withColumn("task", F.pmod("party", F.lit(32 * (total // BUCKET + 1))))
             .groupBy("task").applyInArrow(_likely_pairs, "a bigint, b bigint").distinct())
-    label = components(links.union(_verified(source, more, size_of))).toDF("print", "label")
+    links = links.union(stored(_verified(source, more), "more-links"))
+    label = components(links).toDF("print", "label")
 
     grouped = sizes.join(label, "print", "left").withColumn("label", F.coalesce("label", "print"))
     least = grouped.groupBy("label").agg(F.min("first").alias("component"))
