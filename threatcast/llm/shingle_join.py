@@ -27,6 +27,7 @@ from threatcast.llm.shared import id_filter, in_few_tasks, may_hold, stored
 from threatcast.llm.words import mix, shingle_sets
 
 SMALL = 8  # segments up to which a band indexes deletions
+COARSE = 4  # times that a parity is folded for a first comparison
 BUCKET = 4_000_000  # shingles whose signatures one task matches
 
 
@@ -90,11 +91,11 @@ def fingerprint(shingles: np.ndarray) -> int:
 
 
 def parity(shingles: np.ndarray) -> bytes:
-    """One bit for each place that an odd number of shingles falls on; about as many places as shingles.
+    """One bit for each place that an odd number of shingles falls on; four to eight places for each shingle.
 
     Two sets differ in at least as many shingles as their parities differ in bits.
     """
-    places = max(16, 1 << (shingles.size - 1).bit_length()) if shingles.size else 16
+    places = COARSE * max(16, 1 << (max(shingles.size, 1) - 1).bit_length())
     odd = np.bincount((shingles & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
     return np.packbits(odd.astype(bool)).tobytes()
 
@@ -107,6 +108,11 @@ def differing_bits(one: bytes, other: bytes) -> int:
     return int(np.bitwise_count(one ^ other).sum())
 
 
+def _folded(parities: np.ndarray, width: int) -> np.ndarray:
+    """Parities, one a row, folded to ``width`` bytes."""
+    return np.bitwise_xor.reduce(parities.reshape(len(parities), parities.shape[1] // width, width), axis=1)
+
+
 def _sizes(docs: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
@@ -191,16 +197,19 @@ def _likely_pairs(table: pa.Table) -> pa.Table:
         for n, one in bits.items():
             rows = np.flatnonzero(asks[group[lengths == n]])
             for m, other in bits.items():
-                width = min(n, m)
-                left, right = (np.bitwise_xor.reduce(x.reshape(len(x), x.shape[1] // width, width), axis=1) for x in (one[rows], other))
+                fine = _folded(one[rows], min(n, m)), _folded(other, min(n, m))
+                left, right = (_folded(x, min(n, m) // COARSE) for x in fine)
                 step = max(1, (16 << 20) // max(right.size, 1))
                 for start in range(0, rows.size, step):
                     mine, others = group[lengths == n][rows[start:start + step]], group[lengths == m]
-                    apart = np.bitwise_count(left[start:start + step, None] ^ right[None]).sum(2, dtype=np.int64)
-                    apart = np.maximum(apart, np.abs(size[mine][:, None] - size[others][None]))
-                    near = 7 * apart <= size[mine][:, None] + size[others][None]
-                    i, j = np.nonzero(near & (label[mine][:, None] != label[others][None]))
-                    found.append(np.sort([prints[mine[i]], prints[others[j]]], axis=0))
+                    most = (size[mine][:, None] + size[others][None]) // 7
+                    near = np.bitwise_count(left[start:start + step, None] ^ right[None]).sum(2, dtype=np.int64) <= most
+                    near &= (np.abs(size[mine][:, None] - size[others][None]) <= most) & (label[mine][:, None] != label[others][None])
+                    i, j = np.nonzero(near)
+                    for part in range(0, i.size, 1 << 14):
+                        x, y = i[part:part + (1 << 14)], j[part:part + (1 << 14)]
+                        close = np.bitwise_count(fine[0][start + x] ^ fine[1][y]).sum(1, dtype=np.int64) <= most[x, y]
+                        found.append(np.sort([prints[mine[x[close]]], prints[others[y[close]]]], axis=0))
     a, b = np.unique(np.concatenate(found, axis=1), axis=1)
     return pa.table({"a": a, "b": b})
 
