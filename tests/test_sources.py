@@ -33,3 +33,13 @@ def test_missing_day_file_is_an_error(spark):
         assert "2" in str(err)
     else:
         raise AssertionError("a missing day file must fail")
+
+
+def test_day_number_comes_from_below_the_root(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="threatcast days-"), "2025")
+    os.makedirs(os.path.join(root, "2"))
+    for name in ("1", "2/0"):
+        with open(os.path.join(root, name), "w", encoding="utf-8") as out:
+            out.write(f"line of {name}\n")
+    got = {(r.log_day, r.value) for r in read_daily_logs(spark, root + "/", [1, 2]).collect()}
+    assert got == {(1, "line of 1"), (2, "line of 2/0")}

@@ -297,10 +297,8 @@ def replace_rating_days(spark: SparkSession, tables: str, days=(16, 17)) -> Data
     stored = linear_run(spark, tables).select(
         "target_day", "victim_id", "subnet", F.col("score").cast("bigint").alias("score"))
     ratings_io.replace_partitions(stored, path)
-    fresh = (L.linear_ratings(attacks_of(spark, tables))
-             .filter(F.col("target_day").isin(list(days)))
-             .select("target_day", "victim_id", "subnet", "score"))
-    ratings_io.replace_partitions(fresh, path)
+    fresh = L.linear_ratings(attacks_of(spark, tables)).select("target_day", "victim_id", "subnet", "score")
+    ratings_io.replace_days(fresh, path, days)
     return (spark.read.parquet(path)
             .select("target_day", "victim_id", "subnet", "score").distinct())
 

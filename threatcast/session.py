@@ -59,14 +59,17 @@ def ensure_group_limit(spark: SparkSession, k: int) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this is the setting the cluster provides.  Only when it is
-    unset (a local run) is a fresh local folder created and registered.
+    On a cluster this is the setting the cluster provides, and it is an error
+    if it is unset.  Only a local run gets a fresh local folder instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         checkpoint = spark.sparkContext.getCheckpointDir()
         root = checkpoint
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
         root = tempfile.mkdtemp(prefix="threatcast-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -8,6 +8,7 @@ column projection reach the scan.
 from __future__ import annotations
 
 import os
+from urllib.parse import quote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +65,8 @@ def read_daily_logs(spark: SparkSession, root: str, days) -> DataFrame:
     paths = [os.path.join(root, str(d)) for d in days]
     raw = spark.read.text(paths)
     name = F.col("_metadata.file_path")
-    day_text = F.regexp_extract(name, r"/([0-9]+)(/[^/]*)?$", 1)
+    folder = quote(os.path.normpath(urlsplit(root).path).strip("/"))
+    day_text = F.regexp_extract(name, rf"/\Q{folder}\E/([0-9]+)(/[^/]*)?$", 1)
     return raw.select(
         F.monotonically_increasing_id().alias("line_id"),
         day_text.cast("int").alias("log_day"),
