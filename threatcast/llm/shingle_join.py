@@ -284,7 +284,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     asking = open_.withColumn("left_out", F.sum("weight").over(dearest)).where("left_out > spare")
     asks = asking.select("party", "print", F.lit(True).alias("asks"))
     members = open_.select("party", "print", "label").join(asks, ["party", "print"], "left").join(size_of, "print")
-    more = (members.withColumn("task", F.pmod("party", F.lit(32 * (total // BUCKET + 1))))
+    more = (members.withColumn("task", F.pmod("party", F.lit(8 * (total // BUCKET + 1))))
             .groupBy("task").applyInArrow(_likely_pairs, "a bigint, b bigint").distinct())
     links = links.union(stored(_verified(source, more), "more-links"))
     label = components(links).toDF("print", "label")
