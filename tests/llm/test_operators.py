@@ -102,6 +102,19 @@ def test_passages_are_found_and_cut_once(spark, texts):
     assert left[39] == texts[39][1]
 
 
+def test_passages_are_found_behind_earlier_holders_of_their_parts(spark):
+    rows, expected = [], set()
+    for i in range(20):
+        passage = prose(60).split()
+        halves = [" ".join(half) for half in (passage[:30], passage[30:]) for _ in range(5)]
+        rows += [(100 * i + n, f"{prose(40)} {half} {prose(40)}") for n, half in enumerate(halves)]
+        rows += [(100 * i + n, f"{prose(40)} {' '.join(passage)} {prose(40)}") for n in (50, 51)]
+        expected.add((100 * i + 51, 100 * i + 50))
+    found = passages.find_repeats(frame(spark, rows)).collect()
+    assert {(r["doc_id"], r["source"]) for r in found} == expected
+    assert all(r["first_word"] <= 42 and r["end_word"] >= 98 for r in found)
+
+
 def test_compact_windows_cover_every_run():
     for _ in range(50):
         ends = np.concatenate([[0], np.cumsum(RNG.integers(1, 50, 4))])

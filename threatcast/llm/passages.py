@@ -2,8 +2,9 @@
 
 Every run of shingles has a smallest hash.  The Cartesian tree over the hashes groups all runs that share
 one into a compact window, so a text needs only a few windows for all its passages.  Windows of different
-documents with the same smallest hash are candidates; where those of enough hash functions overlap, the
-shingles themselves are compared.
+documents with the same smallest hash are candidates.  Each is first tried with the smallest id; where those of
+enough hash functions overlap, the shingles themselves are compared.  That document may hold only a part of a
+passage that later ones share, so the windows it does not explain are then compared among themselves.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ LEAST_WORDS = 50
 THRESHOLD = 0.75
 # Passages at the threshold share at least 2 of 6 minima in 99.5 % of cases, equal ones all 6.
 HASHES, ENOUGH = 6, 2
+GROUP_ROWS = 20_000  # windows, with their shingles, that one group holds
 PLACE_BITS = 26  # of a hash that give way to the position, to find where a minimum lies
 _rng = np.random.default_rng(97)
 FACTORS = _rng.integers(1 << 62, size=HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -104,12 +106,12 @@ def _with_first(windows: DataFrame) -> DataFrame:
             held = (value[-1], *source[:, -1])
             keep = source[0] != ids
             yield pa.RecordBatch.from_arrays([
-                pa.array((value[keep] & 7).astype(np.int32)), *(pa.array(c[keep]) for c in (ids, first, last)),
+                pa.array(value[keep]), *(pa.array(c[keep]) for c in (ids, first, last)),
                 pa.array(source[0][keep]), *(pa.array(c[keep].astype(np.int32)) for c in source[1:])],
-                names=["place", "id", "first", "last", "source", "source_first", "source_last"])
+                names=["value", "id", "first", "last", "source", "source_first", "source_last"])
 
     ordered = windows.repartition("value").sortWithinPartitions("value", "id", "first")
-    return ordered.mapInArrow(run, "place int, id bigint, first int, last int, source bigint, source_first int, source_last int")
+    return ordered.mapInArrow(run, "value bigint, id bigint, first int, last int, source bigint, source_first int, source_last int")
 
 
 def _spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -157,17 +159,62 @@ def similar_runs(shared: np.ndarray, least: int, threshold: float) -> list[tuple
     return sorted(found)
 
 
-def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS,
-                 threshold: float = THRESHOLD) -> DataFrame:
-    """Passages of at least ``least_words`` words that a document with a smaller key has too.
+def first_matches(ids: np.ndarray, windows: list[np.ndarray], least: int, threshold: float) -> list[tuple[int, int]]:
+    """Pairs of places in ``windows``, which are sorted by id: a window, and an earlier one that has a similar run.
 
-    Returns ``key``, ``first_word``, ``end_word`` (exclusive) and ``source``, the key of the other document.
-    Of the documents that share a passage, that with the smallest key is only ever a source.  Null keys take
-    no part, and repeats within one document, or between rows of one key, do not count.
+    The first window is compared with all others; those that match it leave with it, and the rest goes on.
     """
-    least = least_words - WIDTH + 1
-    source = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where("id is not null")
-    met = stored(_with_first(_windows(source, least)), "passage-windows")
+    count, sizes = len(windows), [w.size for w in windows]
+    kinds, codes = np.unique(np.concatenate(windows), return_inverse=True)
+    rows, own = np.repeat(np.arange(count), sizes), np.split(codes, np.cumsum(sizes)[:-1])
+    # A window with too few shingles that any other has can match none.
+    holders = np.bincount(np.unique(codes * count + rows) // count, minlength=kinds.size)
+    left = np.bincount(rows, holders[codes] > 1, count) >= least * threshold
+    found = []
+    while left.sum() > 1:
+        held = left[rows]
+        codes, rows = codes[held], rows[held]
+        lead = int(np.argmax(left))
+        left[lead] = False
+        shared = np.zeros(kinds.size, bool)
+        shared[own[lead]] = True
+        near = np.flatnonzero(left & (ids != ids[lead]) & (np.bincount(rows, shared[codes], count) >= least * threshold))
+        for window in near:
+            if similar_runs(shared[own[window]], least, threshold):
+                found.append((int(window), lead))
+                left[window] = False
+    return found
+
+
+def _unexplained(docs: DataFrame, met: DataFrame, runs: DataFrame, least: int, threshold: float) -> DataFrame:
+    """New sources for the windows of ``met`` that share none of the ``runs`` with their source: others of these windows."""
+    known = runs.select("id", "source", F.col("first_word").alias("from"), (F.col("end_word") - WIDTH).alias("to")).alias("known")
+    common = F.least("last", "to") - F.greatest("first", "from") + 1
+    same = (F.col("met.id") == F.col("known.id")) & (F.col("met.source") == F.col("known.source"))
+    rest = met.alias("met").join(known, same & (common >= least), "left_anti").select("value", "id", "first", "last")
+    rest = stored(rest, "passage-rest")
+    company = rest.groupBy("value").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("value")
+    rest = stored(rest.join(company, "value"), "passage-company")
+    groups = rest.count() // GROUP_ROWS + 1
+
+    def match(table: pa.Table) -> pa.Table:
+        value, ids, first, last = (table.column(c).to_numpy() for c in ("value", "id", "first", "last"))
+        order, raw, pairs = np.lexsort((first, ids, value)), table.column("shingles").combine_chunks(), [np.empty((0, 2), np.int64)]
+        for group in np.split(order, np.flatnonzero(np.diff(value[order])) + 1):
+            if group.size > 1:
+                windows = [np.frombuffer(raw[int(i)].as_py(), np.uint64) for i in group]
+                pairs.append(group[np.array(first_matches(ids[group], windows, least, threshold), np.int64).reshape(-1, 2)])
+        own, other = np.concatenate(pairs).T
+        return pa.table({"value": value[own], "id": ids[own], "first": first[own], "last": last[own],
+                         "source": ids[other], "source_first": first[other], "source_last": last[other]})
+
+    held = rest.join(_spans(docs, rest.select("id", "first", "last")), ["id", "first", "last"])
+    return held.withColumn("part", F.pmod(F.xxhash64("value"), F.lit(groups))).groupBy("part").applyInArrow(match, met.schema)
+
+
+def _runs(docs: DataFrame, met: DataFrame, enough: int, least: int, threshold: float) -> DataFrame:
+    """``id``, ``source``, ``first_word`` and ``end_word`` of the similar runs where windows of ``enough`` hash functions met."""
+    met = met.withColumn("place", F.col("value").bitwiseAND(7).cast("int"))
     # Overlapping windows of one pair of documents form a group; enough hash functions must be in it.
     before = Window.partitionBy("id", "source").orderBy("first", "last", "place")
     reach = F.max("last").over(before.rowsBetween(Window.unboundedPreceding, -1))
@@ -176,9 +223,9 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", least
     pairs = stored(grouped.groupBy("id", "source", "group").agg(
         F.bit_count(F.bit_or(F.expr("shiftleft(1, place)"))).alias("places"), F.min("first").alias("first"), F.max("last").alias("last"),
         F.min("source_first").alias("source_first"), F.max("source_last").alias("source_last"))
-        .where(F.col("places") >= ENOUGH).drop("places", "group"), "passage-pairs")
+        .where(F.col("places") >= enough).drop("places", "group"), "passage-pairs")
     other = pairs.select(F.col("source").alias("id"), F.col("source_first").alias("first"), F.col("source_last").alias("last"))
-    spans = stored(_spans(source, pairs.select("id", "first", "last").union(other)), "passage-shingles")
+    spans = stored(_spans(docs, pairs.select("id", "first", "last").union(other)), "passage-shingles")
 
     @F.pandas_udf(T.ArrayType(T.ArrayType(T.IntegerType())))
     def compare(first, own, others):
@@ -191,7 +238,28 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", least
     others = spans.toDF("source", "source_first", "source_last", "others")
     runs = pairs.join(own, ["id", "first", "last"]).join(others, ["source", "source_first", "source_last"])
     runs = runs.select("id", "source", F.explode(compare("first", "own", "others")).alias("run"))
-    return runs.select(F.col("id").alias(key), F.col("run")[0].alias("first_word"), F.col("run")[1].alias("end_word"), "source").distinct()
+    return stored(runs.select("id", "source", F.col("run")[0].alias("first_word"), F.col("run")[1].alias("end_word")), "passage-runs")
+
+
+def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS,
+                 threshold: float = THRESHOLD) -> DataFrame:
+    """Passages of at least ``least_words`` words that a document with a smaller key has too.
+
+    Returns ``key``, ``first_word``, ``end_word`` (exclusive) and ``source``, the key of the other document.
+    Of the documents that share a passage, that with the smallest key is only ever a source.  Null keys take
+    no part, and repeats within one document, or between rows of one key, do not count.
+    """
+    least = least_words - WIDTH + 1
+    source = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where("id is not null")
+    met = stored(_with_first(_windows(source, least)), "passage-windows")
+    runs = _runs(source, met, ENOUGH, least, threshold)
+    more = stored(_unexplained(source, met, runs, least, threshold), "passage-matches")
+    # Their shingles are known to be similar, so one hash function is enough.  Windows of the same documents that met
+    # before can widen the runs, which then replace those found before.
+    again = more.select("id", "source").distinct()
+    wider = more.union(met.join(again, ["id", "source"], "left_semi").select(more.columns))
+    runs = runs.join(again, ["id", "source"], "left_anti").union(_runs(source, wider, 1, least, threshold))
+    return runs.select(F.col("id").alias(key), "first_word", "end_word", "source").distinct()
 
 
 def cut_words(text: str, spans) -> str:
