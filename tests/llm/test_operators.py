@@ -170,6 +170,25 @@ def test_nearest_vectors_recall(spark):
     assert few.count() == 2
 
 
+def test_copies_of_a_vector_hide_no_neighbour(spark):
+    vectors = RNG.normal(size=(3000, 16))
+    vectors[RNG.permutation(3000)[:1000]] = vectors[0]
+    near = vectors[0] + RNG.normal(size=(6, 16)) * 0.05
+    vectors[[50, 51, 52, 53, 54, 55]] = near
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").orderBy(F.desc("vec_id"))).collect()
+    mine = {}
+    for r in sorted(found, key=lambda r: r["rank"]):
+        mine.setdefault(r["query_id"], []).append(r["vec_id"])
+    copies = np.flatnonzero((vectors == vectors[0]).all(axis=1))
+    assert sum(c % 50 == 0 for c in copies) > 5
+    for query in copies[copies % 50 == 0]:
+        assert mine[query] == [c for c in copies[:6] if c != query][:5]
+    cosine = vectors @ vectors[50] / np.linalg.norm(vectors, axis=1)
+    order = [i for i in np.lexsort((np.arange(3000), -cosine.round(12))) if i != 50]
+    assert mine[50] == order[:5]
+
+
 def test_model_counts_and_scores(spark, texts):
     docs = frame(spark, texts)
     found = language_model.score_documents(docs, F.coalesce(F.col("doc_id") % 7 == 2, F.lit(False))).collect()

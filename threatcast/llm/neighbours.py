@@ -2,7 +2,8 @@
 
 A vector is represented by its nearest pivots, in order of nearness.  Blocks of vectors post these places
 in one inverted file per pivot.  A query reads the files of its own pivots, ranks the block's vectors by
-the footrule distance between both orders, and compares the closest ones exactly.
+the footrule distance between both orders, and compares the closest ones exactly.  Equal vectors are indexed
+once, with their smallest keys, so that many copies take no places from other vectors.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threatcast.llm.shared import stored
+
 PIVOTS = 256  # vectors that the index is fitted on, at most
 PREFIX = 64  # nearest pivots that represent a vector
 SHARE, LEAST = 0.1, 200  # of a block's vectors that are compared exactly, and how many at least
@@ -68,8 +71,13 @@ def nearest(vectors: DataFrame, every: int = 50, k: int = 5, key: str = "vec_id"
     lengths = [len(v) for v in drawn if len(v)]
     width = max(set(lengths), key=lengths.count, default=0)
     pivots = unit(usable(drawn, width)[1][:PIVOTS])
-    count = source.count()
-    blocks, query_blocks = -(-count // BLOCK) or 1, -(-count // (every * QUERY_BLOCK)) or 1
+    copy = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
+    # One more than asked for, as a query is no neighbour of itself.
+    copies = source.withColumn("copy", copy).where(F.col("copy") <= k + 1).groupBy(F.xxhash64("vector"), "vector")
+    copies = stored(copies.agg(F.sort_array(F.collect_list("id")).alias("ids")).select(F.col("ids")[0].alias("id"), "ids", "vector"), "distinct-vectors")
+    count = copies.count()
+    queries = source.where(F.col("id") % every == 0)
+    blocks, query_blocks = -(-count // BLOCK) or 1, -(-queries.count() // QUERY_BLOCK) or 1
     block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     others = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
@@ -77,22 +85,27 @@ def nearest(vectors: DataFrame, every: int = 50, k: int = 5, key: str = "vec_id"
         out = {"query_id": [np.empty(0, np.int64)], key: [np.empty(0, np.int64)], "score": [np.empty(0)]}
         (rows, found), (ask, queries) = (usable(t.column("vector"), width) for t in (held, asked))
         ids, ask = held.column("id").to_numpy()[rows], asked.column("id").to_numpy()[ask]
+        copies = held.column("ids").combine_chunks()
         if ids.size and ask.size:
             files = inverted_files(places(found, pivots), len(pivots))
             lengths = np.sqrt((found ** 2).sum(1))
             compared = max(LEAST, int(SHARE * ids.size)) + 1
             for query, vector, order in zip(ask, queries, places(queries, pivots)):
                 distance = footrule(order, files, ids.size)
-                near = np.argpartition(distance, compared)[:compared] if compared < ids.size else np.arange(ids.size)
-                near = near[ids[near] != query]
+                # All that tie with the last one are compared too.
+                near = np.flatnonzero(distance <= np.partition(distance, compared)[compared]) if compared < ids.size else np.arange(ids.size)
                 score = (found[near] * vector).sum(1) / (lengths[near] * np.sqrt((vector ** 2).sum()))
-                best = np.lexsort((ids[near], -score))[:k]
-                for name, values in zip(out, (np.full(best.size, query), ids[near][best], score[best])):
+                best = np.lexsort((ids[near], -score))[:k + 1]
+                same = [np.array(copies[int(row)].as_py(), np.int64) for row in rows[near[best]]]
+                keys, score = np.concatenate(same), np.repeat(score[best], [s.size for s in same])
+                best = np.lexsort((keys, -score))
+                best = best[keys[best] != query][:k]
+                for name, values in zip(out, (np.full(best.size, query), keys[best], score[best])):
                     out[name].append(values)
         return pa.table({name: np.concatenate(values) for name, values in out.items()})
 
-    held = source.select("id", "vector", block(blocks).alias("block"), others(query_blocks).alias("part"))
-    asked = source.where(F.col("id") % every == 0).select("id", "vector", others(blocks).alias("block"), block(query_blocks).alias("part"))
+    held = copies.select("id", "ids", "vector", block(blocks).alias("block"), others(query_blocks).alias("part"))
+    asked = queries.select("id", "vector", others(blocks).alias("block"), block(query_blocks).alias("part"))
     found = (held.groupBy("block", "part").cogroup(asked.groupBy("block", "part"))
              .applyInArrow(search, f"query_id bigint, `{key}` bigint, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), key))
