@@ -153,6 +153,19 @@ def test_toxic_words_are_learnt(spark):
     assert {r["predicted"] for r in unlabelled} == {0}
 
 
+def test_terms_that_are_toxic_only_together_are_learnt():
+    kinds = [["sometribe", "somepest"], ["sometribe"], ["somepest"], []]  # made up for the test
+
+    def sample(n):
+        return pa.array([" ".join([prose(40), *kinds[i % 4]]) for i in range(n)]), (np.arange(n) % 4 % 3 == 0).astype(float)
+
+    # Each term alone is in as many toxic texts as others; only both together, or neither, mark a text.
+    known, labels = sample(4000)
+    others, expected = sample(400)
+    scores = toxicity.probabilities(toxicity.train(toxicity.term_sets(known), labels), others)
+    assert np.mean((scores >= 0.5) == expected) > 0.95
+
+
 def test_nearest_vectors_recall(spark):
     vectors = RNG.normal(size=(1500, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]

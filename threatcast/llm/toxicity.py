@@ -19,7 +19,6 @@ from threatcast.llm.words import LETTER_CODES, word_blocks
 
 SAMPLE = 20_000  # labelled texts to learn from, at most
 LEAST_TEXTS = 3  # a term needs so many labelled texts to be a feature
-LEAST_LINK = 3.5  # and so many standard deviations between its share of toxic texts and the usual one
 FACTORS, EPOCHS, BATCH, RATE, DECAY = 4, 20, 64, 0.03, 1e-5
 
 
@@ -53,21 +52,20 @@ def _margins(machine: Machine, features: np.ndarray, rows: np.ndarray, count: in
 def train(terms: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Machine:
     """Learn from each text's distinct term hashes and its label, 0 or 1.
 
-    Without any label of one kind the scores are the share of the other; without labels, 0.
+    All terms move at the pace that their steepest gradient sets, so the many terms without a bearing on
+    toxicity stay near 0.  Without any label of one kind the scores are the share of the other; without labels, 0.
     """
     flat = np.concatenate([np.empty(0, np.uint64), *terms])
-    every, place, texts = np.unique(flat, return_inverse=True, return_counts=True)
-    toxic = np.bincount(place, np.repeat(labels, [t.size for t in terms]), every.size)
+    every, texts = np.unique(flat, return_counts=True)
     rng = np.random.default_rng(seed)
     share = labels.mean() if labels.size else 0.0
     share = min(max(share, 1e-3), 1 - 1e-3)
-    link = np.abs(toxic - share * texts) / np.sqrt(texts * share * (1 - share))
-    known = every[(texts >= LEAST_TEXTS) & (link >= LEAST_LINK)]
+    known = every[texts >= LEAST_TEXTS]
     state = [np.array([np.log(share / (1 - share))]), np.zeros(known.size), rng.normal(0, 0.01, (known.size, FACTORS))]
     if not known.size or labels.min() == labels.max():
         return Machine(known, float(state[0][0]), state[1], state[2] * 0)
     features = [at[known[at] == t] for t in terms for at in [np.minimum(np.searchsorted(known, t), known.size - 1)]]
-    first, second = [np.zeros_like(s) for s in state], [np.zeros_like(s) for s in state]
+    first, second = [np.zeros_like(s) for s in state], [np.zeros(1) for _ in state]
     step, rare = 0, (1 - share) / share  # both classes weigh alike
     for _ in range(EPOCHS):
         order = rng.permutation(labels.size)
@@ -85,7 +83,7 @@ def train(terms: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Machine
             step += 1
             for value, gradient, m, v in zip(state, gradients, first, second):
                 m += 0.1 * (gradient - m)
-                v += 0.001 * (gradient ** 2 - v)
+                v += 0.001 * ((gradient ** 2).max() - v)
                 value -= RATE * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
     return Machine(known, float(state[0][0]), state[1], state[2])
 
