@@ -11,10 +11,13 @@ from threatcast.llm import (
     byte_bpe,
     decontamination,
     language_model,
+    lexical_search,
     neighbours,
     passages,
     sharding,
     shingle_join,
+    source_divergence,
+    token_counts,
     toxicity,
     url_filter,
     warc_package,
@@ -89,3 +92,19 @@ def token_digests(docs: DataFrame) -> DataFrame:
 def tokenised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document, decode it again and return digests of both."""
     return token_digests(table(spark, tables_dir, "documents"))
+
+
+def divergent_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare every source's vocabulary with its language's and with every other source's."""
+    return source_divergence.audit_sources(table(spark, tables_dir, "documents"))
+
+
+def counted_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count every document's tokens and mark those with more than 512."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.DEFINITION)
+    return token_counts.count_tokens(table(spark, tables_dir, "documents"), path)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
