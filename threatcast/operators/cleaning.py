@@ -73,12 +73,12 @@ def rejected_attack_lines(lines: DataFrame) -> DataFrame:
             .select("line_id", "log_day", "reason", "value"))
 
 
-def parse_rating_lines(rating_lines: DataFrame) -> DataFrame:
+def parse_rating_lines(rating_lines: DataFrame, empty_subnets: bool = False) -> DataFrame:
     """Stored ``victim,subnet,score`` lines as typed rows; malformed lines dropped.
 
     A line is kept when it splits into exactly three comma-separated fields: an
     integer victim id, a non-empty subnet (exact text) and a finite number.
-    Nothing is trimmed.
+    Nothing is trimmed.  With ``empty_subnets`` the subnet may be empty.
     """
     parts = F.split(F.col("value"), ",", -1)
     staged = rating_lines.withColumn("_parts", parts)
@@ -90,12 +90,15 @@ def parse_rating_lines(rating_lines: DataFrame) -> DataFrame:
     typed = staged.select(*extra, F.size(p).alias("_n"), victim.alias("victim_id"),
                           subnet.alias("subnet"), score.alias("score"))
     ok = ((F.col("_n") == 3) & F.col("victim_id").isNotNull()
-          & (F.length("subnet") > 0) & F.col("score").isNotNull())
+          & ((F.length("subnet") > 0) | F.lit(empty_subnets)) & F.col("score").isNotNull())
     return typed.filter(ok).select(*extra, "victim_id", "subnet", "score")
 
 
-def usable_factors(factors: DataFrame, key: str, rank: int = 5) -> DataFrame:
-    """Factor vectors that have exactly ``rank`` non-null components; copies once."""
-    ok = (F.col("features").isNotNull() & (F.size("features") == rank)
-          & F.forall("features", lambda x: x.isNotNull()))
+def usable_factors(factors: DataFrame, key: str, rank: int = 5, finite: bool = False) -> DataFrame:
+    """Factor vectors that have exactly ``rank`` non-null components; copies once.
+
+    With ``finite`` the components must also be finite numbers.
+    """
+    number = (lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) if finite else (lambda x: x.isNotNull())
+    ok = F.col("features").isNotNull() & (F.size("features") == rank) & F.forall("features", number)
     return factors.filter(ok).select("target_day", key, "features").dropDuplicates()

@@ -8,7 +8,6 @@ column projection reach the scan.
 from __future__ import annotations
 
 import os
-from urllib.parse import quote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,11 +61,13 @@ def read_daily_logs(spark: SparkSession, root: str, days) -> DataFrame:
     error, as it would leave a window silently short.  ``line_id`` is unique
     and increases with the line's position within each file.
     """
-    paths = [os.path.join(root, str(d)) for d in days]
-    raw = spark.read.text(paths)
-    name = F.col("_metadata.file_path")
-    folder = quote(os.path.normpath(urlsplit(root).path).strip("/"))
-    day_text = F.regexp_extract(name, rf"/\Q{folder}\E/([0-9]+)(/[^/]*)?$", 1)
+    raw = spark.read.text([os.path.join(root, str(d)) for d in days])
+    # The day is the path's part after the root's own, whatever characters these hold.
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    file_system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    depth = file_system.makeQualified(hadoop_path).toUri().getPath().rstrip("/").count("/") + 1
+    parts = F.split(F.regexp_replace("_metadata.file_path", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""), "/")
+    day_text = parts[depth]
     return raw.select(
         F.monotonically_increasing_id().alias("line_id"),
         day_text.cast("int").alias("log_day"),
