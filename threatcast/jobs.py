@@ -25,6 +25,7 @@ from threatcast.operators.subnets import subnet_code_collisions as _collisions,
 from threatcast.operators.windows import anchor_report, attack_presence, training_windows as _tw, with_age
 from threatcast.plans import backtests as B
 from threatcast.plans import blacklists as L
+from threatcast.plans import factorisation
 from threatcast.session import checkpoint_root, fresh_dir
 from threatcast.sources import ratings_io
 from threatcast.sources.staging import input_signature, staged_attacks
@@ -418,3 +419,50 @@ def ridge_als_spread_blacklists(spark: SparkSession, tables: str) -> DataFrame:
     victims, subnets = _fitted(spark, tables, "ridge_spread", lambda: ridge_als.train_ridge_als(
         linear_run(spark, tables), D.RANK, D.REG, D.ITERATIONS, init="spread"))
     return pairs.top_k_pair_scores(victims, subnets, D.RIDGE_K, D.ALS_PRECISION)
+
+
+# ----------------------------------------------------------------- further products
+
+def _published(spark: SparkSession, lists: DataFrame, name: str) -> DataFrame:
+    """Store lists as a table and as ``victim,subnet,score`` text, a folder per target day; returns the table."""
+    path = fresh_dir(spark, name)
+    ratings_io.replace_partitions(lists, f"{path}/table")
+    table = spark.read.schema(lists.schema).parquet(f"{path}/table").select(*lists.columns)
+    ratings_io.write_ratings(table, f"{path}/text")
+    return table
+
+
+def als_parameter_sweep(spark: SparkSession, tables: str) -> DataFrame:
+    """Fit error and next-day hits of ridge ALS for six pairs of rank and penalty."""
+    a = attacks_of(spark, tables)
+    return factorisation.parameter_sweep(L.linear_ratings(a), _ground_truth(a))
+
+
+def new_victim_blacklists(spark: SparkSession, tables: str) -> DataFrame:
+    """Lists for rated victims without a saved vector, fitted to the saved subnet vectors."""
+    known = usable_factors(read_victim_factors(spark, tables), "victim_id", D.RANK, finite=True)
+    subnets = usable_factors(read_subnet_factors(spark, tables), "subnet", D.RANK, finite=True)
+    fitted = factorisation.fold_in_victims(linear_run(spark, tables), subnets, known)
+    path = fresh_dir(spark, "new-victim-factors")
+    ratings_io.replace_partitions(fitted, path)
+    victims = spark.read.schema(fitted.schema).parquet(path)
+    return _published(spark, factorisation.new_victim_lists(victims, subnets, D.RIDGE_K, D.ALS_PRECISION), "new-victim-lists")
+
+
+def global_list_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """Hits of one shared list of the subnets that attacked the most victims, at four lengths."""
+    return B.shared_list_backtest(attacks_of(spark, tables))
+
+
+def blacklist_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Each day's additions to and removals from the EWMA (alpha 0.9, k 2000) lists, stored by target day."""
+    changes = L.list_changes(L.ewma_blacklist(attacks_of(spark, tables), D.ALPHA, D.K), DAYS)
+    path = fresh_dir(spark, "list-changes")
+    ratings_io.replace_partitions(changes, path)
+    return spark.read.schema(changes.schema).parquet(path).select(*changes.columns)
+
+
+def als_wr_hit_rate_by_rank(spark: SparkSession, tables: str) -> DataFrame:
+    """Hits of the count-weighted ALS lists by rank, and those that the stored decay lists miss."""
+    stored = rating_rows(spark, tables).where(F.col("run").isin("ewma_a0.90_k2000", LINEAR_RUN))
+    return B.hits_by_rank(als_wr_blacklists(spark, tables), _ground_truth(attacks_of(spark, tables)), stored)

@@ -5,7 +5,7 @@ date (``event_date``).  Target day t uses files t-W..t-1 for t in W+1..N.
 
 Presence is built without replicating raw lines: the typed attacks are first
 reduced to one row per (victim, subnet, event_date) carrying a bit mask of the
-day files it occurs in (a map-side combinable ``bit_or``), and only that reduced
+day files it occurs in (a map-side combinable ``bit_or``, one mask for each 62 days), and only that reduced
 table is expanded into the windows whose file range intersects the mask.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from threatcast.defaults import TOTAL_DAYS, WINDOW
 
 PRESENCE_KEYS = ("victim_id", "subnet", "event_date")
+MASK_DAYS = 62
 REPORT_KEYS = ("log_day", "victim_id", "subnet", "source_ip", "event_date")
 
 
@@ -49,23 +50,26 @@ def attack_presence(attacks: DataFrame, window: int = WINDOW,
                     total_days: int = TOTAL_DAYS) -> DataFrame:
     """Distinct (target_day, victim_id, subnet, event_date) of each window."""
     reports = daily_reports(attacks)
-    in_range = F.col("log_day").between(1, total_days - 1)
-    if total_days <= 62:
-        # Days outside 1..N-1 lie in no window; they add no bit.  The test sits
-        # inside the aggregate so the shared report exchange stays reusable.
-        bit = F.when(in_range, F.expr("shiftleft(1L, log_day)")).otherwise(F.lit(0).cast("bigint"))
-        masks = reports.groupBy(*PRESENCE_KEYS).agg(F.bit_or(bit).alias("_days"))
-        span = (1 << window) - 1
-        hit = F.filter(
-            F.sequence(F.lit(window + 1), F.lit(total_days)),
-            lambda t: F.call_function("shiftright", F.col("_days"), t - window)
-            .bitwiseAND(F.lit(span)) != 0)
-        return masks.select(F.explode(hit).alias("target_day"), *PRESENCE_KEYS)
-    day_sets = reports.groupBy(*PRESENCE_KEYS).agg(
-        F.collect_set(F.when(in_range, F.col("log_day"))).alias("_days"))
-    targets = F.array_distinct(F.flatten(F.transform(
-        F.col("_days"), lambda d: _window_days(d, window, total_days))))
-    return day_sets.select(F.explode(targets).alias("target_day"), *PRESENCE_KEYS)
+    bases = range(1, max(total_days, 2), MASK_DAYS)
+    # Days outside 1..N-1 lie in no window; they add no bit.  The test sits
+    # inside the aggregate so the shared report exchange stays reusable.
+    bits = [F.when(F.col("log_day").between(base, min(base + MASK_DAYS, total_days) - 1), F.expr(f"shiftleft(1L, log_day - {base})"))
+            .otherwise(F.lit(0).cast("bigint")) for base in bases]
+    masks = reports.groupBy(*PRESENCE_KEYS).agg(*(F.bit_or(bit).alias(f"_days{base}") for bit, base in zip(bits, bases)))
+
+    def seen(target: F.Column) -> F.Column:
+        """Whether a mask has a day of this target's window."""
+        found = F.lit(False)
+        for base in bases:
+            first = target - (window + base)  # place of the window's first day in this mask
+            days = F.least(F.lit(window), first + window, F.lit(MASK_DAYS))
+            inside = F.call_function("shiftright", F.col(f"_days{base}"), F.greatest(first, F.lit(0))).bitwiseAND(
+                F.call_function("shiftleft", F.lit(1).cast("bigint"), days) - 1) != 0
+            found = found | ((first + window > 0) & (first < MASK_DAYS) & inside)
+        return found
+
+    targets = (F.sequence(F.lit(window + 1), F.lit(total_days)) if total_days > window else F.array().cast("array<int>"))
+    return masks.select(F.explode(F.filter(targets, seen)).alias("target_day"), *PRESENCE_KEYS)
 
 
 def window_anchors(presence: DataFrame, keys=("target_day",)) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from threatcast.defaults import ALPHA, ALPHAS, K, TOTAL_DAYS, WINDOW, target_days
 from threatcast.operators.evaluation import (evaluation_counts, ground_truth, hit_counts,
                                              truth_counts)
+from threatcast.operators.windows import attack_presence
 from threatcast.plans.blacklists import (ewma_blacklist, ewma_blacklists, linear_blacklist,
-                                         linear_ratings)
+                                         linear_ratings, shared_list)
 
 
 def backtest(blacklist: DataFrame, attacks: DataFrame, days=None, keys=(),
@@ -66,6 +67,37 @@ def k_sweep(attacks: DataFrame, ks=(10, 100, 500, 2000), alpha: float = ALPHA,
                     key_values=values)
 
 
+def shared_list_backtest(attacks: DataFrame, ks=(10, 100, 500, 2000), window: int = WINDOW, total_days: int = TOTAL_DAYS) -> DataFrame:
+    """Attacks and hits per (k, target_day) of one list that holds for every victim, known or not."""
+    days, ks = target_days(window, total_days), sorted(int(k) for k in ks)
+    truth = ground_truth(attacks).groupBy("target_day", "subnet").agg(F.count(F.lit(1)).alias("n_reports"))
+    listed = shared_list(attack_presence(attacks, window, total_days), ks[-1]).select("target_day", "subnet", "rank")
+    hits = truth.join(listed, ["target_day", "subnet"], "left").groupBy("target_day").agg(
+        F.sum("n_reports").alias("n_attacks"), *(F.sum(F.when(F.col("rank") <= k, F.col("n_reports"))).alias(f"_{k}") for k in ks))
+    grid = attacks.sparkSession.createDataFrame([(d,) for d in days], "target_day int")
+    wide = grid.join(hits, "target_day", "left").select("target_day", "n_attacks", F.inline(F.array(
+        *(F.struct(F.lit(k).alias("k"), F.col(f"_{k}").alias("hit_count")) for k in ks))))
+    return wide.select("k", "target_day", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_attacks", "hit_count")))
+
+
+def hits_by_rank(lists: DataFrame, truth: DataFrame, others: DataFrame, ranges=((1, 10), (11, 100), (101, 500), (501, 2000)),
+                 days=None) -> DataFrame:
+    """Per target day and range of list ranks: entries, attacks, hits, and the hits that ``others`` do not list."""
+    pair = ["target_day", "victim_id", "subnet"]
+    known = others.select(*pair).distinct().withColumn("_known", F.lit(True))
+    first = F.coalesce(*(F.when(F.col("rank").between(a, b), a) for a, b in ranges))
+    counts = (lists.withColumn("rank_from", first).where("rank_from is not null")
+              .join(truth_counts(truth), pair, "left").join(known, pair, "left").groupBy("target_day", "rank_from")
+              .agg(F.count(F.lit(1)).alias("n_listed"), F.sum("n_reports").alias("hit_count"),
+                   F.sum(F.when(F.col("_known").isNull(), F.col("n_reports"))).alias("added_hits")))
+    attacks = truth.groupBy("target_day").agg(F.count(F.lit(1)).alias("n_attacks"))
+    grid = lists.sparkSession.createDataFrame([(d, a, b) for d in (days or target_days()) for a, b in ranges],
+                                              "target_day int, rank_from int, rank_to int")
+    whole = grid.join(F.broadcast(attacks), "target_day", "left").join(counts, ["target_day", "rank_from"], "left").fillna(0)
+    return whole.select("target_day", "rank_from", "rank_to", *(F.col(c).cast("bigint").alias(c) for c in ("n_listed", "n_attacks", "hit_count", "added_hits")),
+                        F.try_divide(F.col("hit_count").cast("double"), F.col("n_attacks")).alias("hit_rate"))
+
+
 def window_sweep(attacks: DataFrame, windows=(3, 5, 7), alpha: float = ALPHA, k: int = K,
                  total_days: int = TOTAL_DAYS) -> DataFrame:
     """Hits per (window, target_day) for EWMA lists trained on windows of each length."""

@@ -65,6 +65,26 @@ def linear_blacklist(attacks: DataFrame, k: int | None = None, window: int = WIN
     return ranked.select("target_day", "victim_id", "subnet", "score", "rank")
 
 
+def list_changes(lists: DataFrame, days) -> DataFrame:
+    """What each day's lists add to and remove from those of the day before: target_day, victim_id, subnet, change.
+
+    Every entry counts for its own day and against the next, so one aggregation compares all days; what is left
+    over has changed.  Lists of the day before the first of ``days`` count as empty, and a victim without a list
+    loses all entries.
+    """
+    entry = F.array(F.struct(F.col("target_day"), F.lit(1).alias("on")), F.struct((F.col("target_day") + 1).alias("target_day"), F.lit(-1).alias("on")))
+    both = lists.where(F.col("target_day").isin(list(days))).select("victim_id", "subnet", F.inline(entry))
+    changed = both.groupBy("target_day", "victim_id", "subnet").agg(F.sum("on").alias("on"))
+    return changed.where((F.col("on") != 0) & F.col("target_day").isin(list(days))).select(
+        "target_day", "victim_id", "subnet", F.when(F.col("on") > 0, "added").otherwise("removed").alias("change"))
+
+
+def shared_list(presence: DataFrame, k: int) -> DataFrame:
+    """One list for everyone: the ``k`` subnets that attacked the most victims in each window, ties by subnet."""
+    victims = presence.select("target_day", "subnet", "victim_id").distinct().groupBy("target_day", "subnet").agg(F.count(F.lit(1)).alias("score"))
+    return top_k_per_victim(victims.withColumn("victim_id", F.lit(0)), k).select("target_day", "subnet", F.col("score").alias("n_victims"), "rank")
+
+
 def cut(blacklist: DataFrame, k: int) -> DataFrame:
     """Shorten a ranked list to its first k entries."""
     return blacklist.filter(F.col("rank") <= k)
