@@ -10,6 +10,7 @@ from threatcast.operators.cleaning import parse_attack_lines, rejected_attack_li
 from threatcast.plans.backtests import ewma_backtest
 from threatcast.plans.blacklists import ewma_blacklist
 from threatcast.streaming.attack_stream import AttackStreamJob
+from threatcast.streaming.restart_audit import audit_restart
 
 from fixtures import quoted_line
 
@@ -68,3 +69,50 @@ def test_stream_matches_batch_after_restart(spark):
     assert lists.filter("target_day <= 12").exceptAll(batch).count() == 0
     assert batch.exceptAll(lists).count() == 0
     assert lists.filter("target_day = 13").count() > 0
+
+
+def _batch(spark, day):
+    return spark.createDataFrame([(i, day, v) for i, v in enumerate(_day_lines(day))], "line_id bigint, log_day int, value string")
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_each_list_appears_after_its_fifth_day_and_stays(spark):
+    """Day by day; the last batch runs twice, and a day that comes again with other lines changes no list."""
+    job = AttackStreamJob(tempfile.mkdtemp(prefix="threatcast-stream-"), k=3)
+    for day in range(1, 8):
+        job.handle_batch(_batch(spark, day), day)
+        published = {r[0] for r in job.lists(spark).select("target_day").distinct().collect()}
+        assert published == set(range(6, day + 2))
+        assert job.window_days(spark) == set(range(max(1, day - 4), day + 1))
+    before = [_rows(f(spark)) for f in (job.attacks, job.quarantine, job.lists, job.hits, job.cardinalities)]
+    job.handle_batch(_batch(spark, 7), 7)
+    assert before == [_rows(f(spark)) for f in (job.attacks, job.quarantine, job.lists, job.hits, job.cardinalities)]
+    job.handle_batch(_batch(spark, 7).limit(2), 8)
+    assert before[2] == _rows(job.lists(spark))
+
+
+def test_missing_day_publishes_no_list(spark):
+    job = AttackStreamJob(tempfile.mkdtemp(prefix="threatcast-stream-"), k=3)
+    for day in (1, 2, 4, 5, 6):
+        job.handle_batch(_batch(spark, day), day)
+    assert job.lists(spark).count() == 0
+
+
+def test_audit_finds_a_replayed_delivery_unchanged(spark):
+    root = tempfile.mkdtemp(prefix="threatcast-audit-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    for delivery in (1, 2, 3):
+        lines = _day_lines(delivery) if delivery != 2 else ['"header only"']
+        part = os.path.join(root, str(delivery))
+        spark.createDataFrame([(i, delivery, v, delivery) for i, v in enumerate(lines)],
+                              "line_id bigint, log_day int, value string, delivery int").coalesce(1).write.parquet(part)
+        target = os.path.join(landing, f"{delivery}.parquet")
+        os.replace(next(os.path.join(part, f) for f in os.listdir(part) if f.endswith(".parquet")), target)
+        os.utime(target, (1000 + delivery, 1000 + delivery))
+    kept = {d: len(_day_lines(d)) - 1 for d in (1, 3)}
+    assert _rows(audit_restart(spark, landing, root, 2)) == [
+        (1, False, kept[1], 1, kept[1], 1, True), (2, True, 0, 1, 0, 1, True), (3, False, kept[3], 1, kept[3], 1, True)]

@@ -9,16 +9,16 @@ by ``foreachBatch`` with idempotent writes only:
   replayed batch rewrites exactly its own files and nothing is lost or doubled;
 * exact distinct counts of each day touched are recomputed from the stored
   day and overwrite that day's row in ``daily_cardinalities/``;
-* when day file d arrives, the list for d + 1 is built from the five stored
-  day files d-4..d and published (``lists/``), and the list published for
-  target day d is scored against day file d (``hits/``).  Only the days the
-  new windows need are read: the stored day partitions are the state.  All
-  days of one micro-batch are published and scored in one plan each.
+* ``window/`` holds which subnets attacked which victims on the last five days,
+  one slot for each: a new day takes the slot of the one that leaves the window;
+* when day file d arrives, the list for d is scored against it (``hits/``), its
+  presence enters the window, and the list for d + 1 is published from the window
+  (``lists/``), unless one of the five days is missing.  A published list stays
+  as it is.  No step reads a day before the one that arrived.
 
 The stream's checkpoint records which files were processed; after a stop the
-next start resumes with the first unprocessed file, and because every write
-replaces a partition determined by the data, re-running a batch publishes the
-same rows again rather than different ones.
+next start resumes with the first unprocessed file.  Every write replaces a
+partition determined by the data, so a batch that runs again gives the same rows.
 """
 
 from __future__ import annotations
@@ -32,9 +32,13 @@ from threatcast.defaults import ALPHA, K, WINDOW
 from threatcast.operators.cleaning import ATTACK_COLUMNS, classify_lines
 from threatcast.operators.evaluation import ground_truth, hit_counts
 from threatcast.operators.profile import daily_cardinalities
-from threatcast.plans.blacklists import ewma_blacklist
+from threatcast.operators.ranking import top_k_per_victim
+from threatcast.operators.scoring import ewma_scores
+from threatcast.operators.windows import with_age
 from threatcast.sources.tables import LINES_SCHEMA
 
+WINDOW_SCHEMA = "log_day int, victim_id int, subnet string, event_date date, slot int"
+
 
 def _overwrite(df: DataFrame, path: str, *partition_by: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -65,60 +69,71 @@ class AttackStreamJob:
         return (spark.read.parquet(self.path("attacks"))
                 .filter(F.col("log_day").between(lo, hi)).select(*ATTACK_COLUMNS))
 
-    def publish_lists(self, spark: SparkSession, targets: list[int]) -> None:
-        """Build and publish the lists for ``targets`` from their stored windows, in one plan."""
-        if not targets:
+    def window_days(self, spark: SparkSession) -> set[int]:
+        """The days whose presence is held, at most one for each slot."""
+        if not _exists(spark, self.path("window")):
+            return set()
+        return {r.log_day for r in spark.read.schema(WINDOW_SCHEMA).parquet(self.path("window")).select("log_day").distinct().collect()}
+
+    def enter_window(self, spark: SparkSession, day: int) -> None:
+        """Put a stored day's presence into its slot, in place of the day that leaves the window."""
+        arrived = spark.createDataFrame([(day, None, None, None)], "log_day int, victim_id int, subnet string, event_date date")
+        presence = self.stored_attacks(spark, day, day).select(arrived.columns).distinct().union(arrived)
+        _overwrite(presence.withColumn("slot", F.lit(day % self.window)), self.path("window"), "slot")
+
+    def publish_list(self, spark: SparkSession, target: int) -> None:
+        """Publish the list for ``target`` from the window, once."""
+        if _exists(spark, f"{self.path('lists')}/target_day={target}"):
             return
-        lo, hi = min(targets), max(targets)
-        window = self.stored_attacks(spark, lo - self.window, hi - 1)
-        lists = (ewma_blacklist(window, self.alpha, self.k, self.window, hi)
-                 .filter(F.col("target_day").isin(targets)))
+        held = spark.read.schema(WINDOW_SCHEMA).parquet(self.path("window")).where("victim_id is not null")
+        presence = held.select(F.lit(target).alias("target_day"), "victim_id", "subnet", "event_date").distinct()
+        lists = top_k_per_victim(ewma_scores(with_age(presence), (self.alpha,)), self.k)
         _overwrite(lists, self.path("lists"), "target_day")
 
-    def score_days(self, spark: SparkSession, days: list[int]) -> None:
-        """Score the lists published for ``days`` against those day files, in one plan."""
-        lists_path = self.path("lists")
-        if not days or not _exists(spark, lists_path):
-            return
-        lists = spark.read.parquet(lists_path).filter(F.col("target_day").isin(days))
-        truth = ground_truth(self.stored_attacks(spark, min(days), max(days))
-                             .filter(F.col("log_day").isin(days)))
-        _overwrite(hit_counts(lists, truth, days), self.path("hits"), "target_day")
+    def score_day(self, spark: SparkSession, day: int) -> None:
+        """Score the list published for ``day`` against its file."""
+        lists = self.lists(spark).where(F.col("target_day") == day)
+        hits = hit_counts(lists, ground_truth(self.stored_attacks(spark, day, day)), [day])
+        _overwrite(hits, self.path("hits"), "target_day")
 
-    def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def store_lines(self, batch: DataFrame, batch_id: int) -> list[int]:
+        """Write a batch's kept and rejected lines; returns the days of its lines.
+
+        Further columns of the batch are stored with the lines.
+        """
+        more = [c for c in batch.columns if c not in LINES_SCHEMA.names]
         classified = classify_lines(batch).withColumn("batch_id", F.lit(int(batch_id))).persist()
         try:
             days = sorted(r.log_day for r in classified.select("log_day").distinct().collect())
-            kept = classified.filter(F.col("reason").isNull()).select(*ATTACK_COLUMNS, "batch_id")
+            kept = classified.filter(F.col("reason").isNull()).select(*ATTACK_COLUMNS, *more, "batch_id")
             _overwrite(kept, self.path("attacks"), "log_day", "batch_id")
             rejected = (classified.filter(F.col("reason").isNotNull())
-                        .select("line_id", "log_day", "reason", "value", "batch_id"))
+                        .select("line_id", "log_day", "reason", "value", *more, "batch_id"))
             _overwrite(rejected, self.path("quarantine"), "log_day", "batch_id")
         finally:
             classified.unpersist()
-        if not days:
-            return
-        counts = daily_cardinalities(self.stored_attacks(spark, days[0], days[-1])
-                                     .filter(F.col("log_day").isin(days)))
-        _overwrite(counts, self.path("daily_cardinalities"), "log_day")
-        # Day file d completes the window of target d + 1 and is the truth of
-        # target d, whose list was published when d - 1 arrived (possibly in
-        # this same batch, so lists are published before days are scored).
-        self.publish_lists(spark, [d + 1 for d in days if d >= self.window])
-        self.score_days(spark, [d for d in days if d >= self.window + 1])
+        return days
+
+    def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        held = self.window_days(spark)
+        for day in self.store_lines(batch, batch_id):
+            counts = daily_cardinalities(self.stored_attacks(spark, day, day))
+            _overwrite(counts, self.path("daily_cardinalities"), "log_day")
+            if held >= set(range(day - self.window, day)):
+                self.score_day(spark, day)
+            self.enter_window(spark, day)
+            held = {d for d in held if d % self.window != day % self.window} | {day}
+            if held >= set(range(day + 1 - self.window, day + 1)):
+                self.publish_list(spark, day + 1)
 
     def start(self, spark: SparkSession, landing_dir: str, checkpoint_dir: str,
-              available_now: bool = True, max_files: int | None = None):
+              available_now: bool = True, max_files: int = 1):
         """Start the stream over ``landing_dir``; returns the ``StreamingQuery``.
 
-        Each micro-batch takes the day files that have arrived (at most
-        ``max_files`` when given).
+        Each micro-batch takes the next day file, or up to ``max_files`` of them.
         """
-        reader = spark.readStream.schema(LINES_SCHEMA)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        source = reader.parquet(landing_dir)
+        source = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(landing_dir)
         writer = (source.writeStream.foreachBatch(self.handle_batch)
                   .option("checkpointLocation", checkpoint_dir))
         writer = writer.trigger(availableNow=True) if available_now else writer
@@ -136,8 +151,9 @@ class AttackStreamJob:
             "log_day", "n_ips", "n_victims", "n_subnets")
 
     def lists(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path("lists")).select(
-            "target_day", "victim_id", "subnet", "score", "rank")
+        schema = "victim_id int, subnet string, score double, rank int, target_day int"
+        lists = spark.read.schema(schema).parquet(self.path("lists")) if _exists(spark, self.path("lists")) else spark.createDataFrame([], schema)
+        return lists.select("target_day", "victim_id", "subnet", "score", "rank")
 
     def hits(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path("hits")).select("target_day", "hit_count")
