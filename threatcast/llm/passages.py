@@ -22,6 +22,7 @@ LEAST_WORDS = 50
 THRESHOLD = 0.75
 # Passages at the threshold share at least 2 of 6 minima in 99.5 % of cases, equal ones all 6.
 HASHES, ENOUGH = 6, 2
+BESIDE = 15  # shingles on either side of a shared minimum whose own minimum must be shared, too
 GROUP_ROWS = 20_000  # windows, with their shingles, that one group holds
 PLACE_BITS = 26  # of a hash that give way to the position, to find where a minimum lies
 _rng = np.random.default_rng(97)
@@ -170,6 +171,9 @@ def first_matches(ids: np.ndarray, windows: list[np.ndarray], least: int, thresh
     # A window with too few shingles that any other has can match none.
     holders = np.bincount(np.unique(codes * count + rows) // count, minlength=kinds.size)
     left = np.bincount(rows, holders[codes] > 1, count) >= least * threshold
+    # Nor can one whose shingles that others have make no run, such as a common notice shorter than a passage.
+    for window in np.flatnonzero(left):
+        left[window] = bool(similar_runs(holders[own[window]] > 1, least, threshold))
     found = []
     while left.sum() > 1:
         held = left[rows]
@@ -178,7 +182,11 @@ def first_matches(ids: np.ndarray, windows: list[np.ndarray], least: int, thresh
         left[lead] = False
         shared = np.zeros(kinds.size, bool)
         shared[own[lead]] = True
-        near = np.flatnonzero(left & (ids != ids[lead]) & (np.bincount(rows, shared[codes], count) >= least * threshold))
+        near = left & (ids != ids[lead]) & (np.bincount(rows, shared[codes], count) >= least * threshold)
+        at = np.flatnonzero(shared[codes] & near[rows])
+        begins = np.flatnonzero(np.append(True, np.diff(rows[at]) != 0)[:at.size])
+        reach = np.diff(begins, append=at.size) + begins - 1
+        near = rows[at[begins]][at[reach] - at[begins] + 1 >= least]  # a run has room between the outermost shared shingles
         for window in near:
             if similar_runs(shared[own[window]], least, threshold):
                 found.append((int(window), lead))
@@ -186,12 +194,27 @@ def first_matches(ids: np.ndarray, windows: list[np.ndarray], least: int, thresh
     return found
 
 
+def alike_beside(value: int, windows: list[np.ndarray]) -> list[np.ndarray]:
+    """Places of the windows that may match, grouped by what lies on either side of the minimum they share.
+
+    Short phrases are common, so most windows share no more than the one.  A passage goes on to the left or
+    right of it for half its length, so its windows also share the minimum of a second hash function there.
+    """
+    sides = [{}, {}]
+    for place, window in enumerate(windows):
+        at = int(np.argmin(window * FACTORS[value & 7]))
+        salted = window * FACTORS[(value & 7) - 1]
+        for groups, part in zip(sides, (salted[max(at - BESIDE - WIDTH, 0):max(at - WIDTH, 0)], salted[at + WIDTH:at + WIDTH + BESIDE])):
+            if part.size:
+                groups.setdefault(int(part.min()), []).append(place)
+    return [np.array(group) for groups in sides for group in groups.values() if len(group) > 1]
+
+
 def _unexplained(docs: DataFrame, met: DataFrame, runs: DataFrame, least: int, threshold: float) -> DataFrame:
-    """New sources for the windows of ``met`` that share none of the ``runs`` with their source: others of these windows."""
+    """New sources for the windows of ``met`` that none of the ``runs`` covers: others of these windows."""
     known = runs.select("id", "source", F.col("first_word").alias("from"), (F.col("end_word") - WIDTH).alias("to")).alias("known")
     common = F.least("last", "to") - F.greatest("first", "from") + 1
-    same = (F.col("met.id") == F.col("known.id")) & (F.col("met.source") == F.col("known.source"))
-    rest = met.alias("met").join(known, same & (common >= least), "left_anti").select("value", "id", "first", "last")
+    rest = met.alias("met").join(known, (F.col("met.id") == F.col("known.id")) & (common >= least), "left_anti").select("value", "id", "first", "last")
     rest = stored(rest, "passage-rest")
     company = rest.groupBy("value").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("value")
     rest = stored(rest.join(company, "value"), "passage-company")
@@ -203,7 +226,9 @@ def _unexplained(docs: DataFrame, met: DataFrame, runs: DataFrame, least: int, t
         for group in np.split(order, np.flatnonzero(np.diff(value[order])) + 1):
             if group.size > 1:
                 windows = [np.frombuffer(raw[int(i)].as_py(), np.uint64) for i in group]
-                pairs.append(group[np.array(first_matches(ids[group], windows, least, threshold), np.int64).reshape(-1, 2)])
+                for some in alike_beside(int(value[group[0]]), windows):
+                    found = first_matches(ids[group[some]], [windows[i] for i in some], least, threshold)
+                    pairs.append(group[some[np.array(found, np.int64).reshape(-1, 2)]])
         own, other = np.concatenate(pairs).T
         return pa.table({"value": value[own], "id": ids[own], "first": first[own], "last": last[own],
                          "source": ids[other], "source_first": first[other], "source_last": last[other]})
