@@ -31,8 +31,9 @@ def write_shards(docs: DataFrame, shards: int, folder: str, key: str = "doc_id",
     """Write all rows as Parquet, partitioned by ``shard``, in a random order that the seed fixes; returns them.
 
     ``bucket`` and ``place`` give each row's bucket within the shard and its place there.  Rows with equal
-    keys share a shard, null keys included.
+    keys share a shard, null keys included.  Columns of ``docs`` with these three names are left out.
     """
+    docs = docs.drop("shard", "bucket", "place")
     total = docs.agg(F.sum(F.octet_length(text) + 64)).first()[0] or 0
     buckets = max(1, math.ceil(total / shards / bucket_bytes))
     scattered = docs.withColumns({
@@ -66,9 +67,12 @@ def read_slots(written: DataFrame) -> DataFrame:
 def shard_report(docs: DataFrame, shards: int = 24) -> DataFrame:
     """Shard the documents and say where each row went, read from the written files."""
     folder = fresh_dir(docs.sparkSession, "shards")
-    rows = read_slots(write_shards(docs.select("doc_id", "text"), shards, folder))
-    return rows.select(
+    written = write_shards(docs.select("doc_id", "text"), shards, folder)
+    # The texts stay where they are: only their sizes and checksums meet the buckets' starts.
+    rows = read_slots(written.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("key").alias("law"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), "shard", "bucket", "place"))
+    return rows.select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"),
         F.col("shard").cast("int").alias("shard"), F.col("slot").cast("long").alias("slot"),
         shard_of(F.col("doc_id"), shards + 1).cast("int").alias("grown_shard"))
