@@ -129,11 +129,11 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 
 def score_texts(docs: DataFrame, machine: Machine, text: Column, name: str = "score") -> DataFrame:
     """Add each text's toxicity as a last column; null and empty texts score alike."""
-    model = docs.sparkSession.sparkContext.broadcast(machine)
+    model = docs.sparkSession.sparkContext.broadcast(tuple(machine))  # plain, so that workers need no copy of this package
 
     @F.pandas_udf(T.DoubleType())
     def score(texts):
-        return type(texts)(probabilities(model.value, pa.array(texts, pa.string(), from_pandas=True)))
+        return type(texts)(probabilities(Machine(*model.value), pa.array(texts, pa.string(), from_pandas=True)))
 
     return docs.withColumn(name, score(text))
 
