@@ -28,7 +28,7 @@ from threatcast.llm.words import mix, shingle_sets
 
 SMALL = 8  # segments up to which a band indexes deletions
 COARSE = 4  # times that a parity is folded for a first comparison
-BUCKET = 4_000_000  # shingles whose signatures one task matches
+BUCKET = 1_000_000  # shingles whose signatures one task matches
 
 
 def _edges() -> np.ndarray:
