@@ -25,7 +25,7 @@ PROBES = 4
 END = np.uint64(0x5851F42D4C957F2D)  # the token after a text's last word
 PAIR = np.uint64(0x9E3779B97F4A7C15)
 SEGMENTS = 256
-BUCKET = 4_000_000  # token or n-gram counts that one task sums
+BUCKET = 1_000_000  # token or n-gram counts that one task sums
 PAIR_WEIGHT = 0.1  # of the chance after the token before, against the token's own
 
 
