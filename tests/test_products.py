@@ -2,6 +2,7 @@
 
 import pytest
 
+from threatcast.operators import profile
 from threatcast.operators.evaluation import ground_truth
 from threatcast.operators.windows import attack_presence
 from threatcast.plans import backtests, blacklists
@@ -48,6 +49,13 @@ def test_hits_by_rank_name_what_other_lists_miss(spark):
                      (5, 1, 2, 0, 0, 0, 0, None), (5, 3, 9, 0, 0, 0, 0, None)]
 
 
+def test_return_rates_count_every_later_day(spark):
+    """One pair seen on days 1, 2 and 5 of 6, another on day 6 alone, which no later day follows."""
+    log = [(1, "x", 1), (2, "x", 1), (2, "x", 1), (5, "x", 1), (6, "y", 1)]
+    attacks = spark.createDataFrame(log, "log_day int, subnet string, victim_id int")
+    assert rows(profile.return_rates(attacks, 6)) == [(1, 1, 1, 1, 1.0), (1, 2, 1, 0, 0.0), (1, 3, 1, 0, 0.0), (2, 2, 1, 0, 0.0), (3, 2, 1, 1, 1.0)]
+
+
 def test_decay_rates_rank_differently(spark):
     """One attack today against four before: a fast decay prefers the first, a slow one the second.
 

@@ -225,6 +225,11 @@ def log_statistics(spark: SparkSession, tables: str) -> DataFrame:
     return profile.dataset_totals(profile.daily_cardinalities(attacks_of(spark, tables)))
 
 
+def return_rates(spark: SparkSession, tables: str) -> DataFrame:
+    """How often attackers return, by gap and number of days seen."""
+    return profile.return_rates(attacks_of(spark, tables))
+
+
 def approx_daily_cardinalities(spark: SparkSession, tables: str) -> DataFrame:
     """Sketch estimates of the daily distinct counts."""
     return profile.approx_daily_cardinalities(attacks_of(spark, tables))

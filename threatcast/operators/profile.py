@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threatcast.defaults import TOTAL_DAYS
+
 # Sketch size for approximate distinct counts: 2^14 HLL buckets give a relative
 # standard error near 0.8%, so a 5% error bound sits beyond six standard errors.
 HLL_LG_K = 14
@@ -18,6 +20,22 @@ def daily_cardinalities(attacks: DataFrame) -> DataFrame:
         F.count_distinct("subnet").alias("n_subnets"))
 
 
+def return_rates(attacks: DataFrame, total_days: int = TOTAL_DAYS) -> DataFrame:
+    """How often a (victim, subnet) pair comes back, by days since it was last seen and number of days seen.
+
+    A pair is seen in a day file that has a line of it.  Every later day file is a case, however long ago the pair
+    was seen: ``gap, days_seen, n_pairs, n_returned, return_rate``.
+    """
+    seen = (attacks.where(F.col("log_day").between(1, total_days)).groupBy("victim_id", "subnet")
+            .agg(F.collect_set("log_day").alias("days")).where(F.array_min("days") < total_days))  # a pair has one entry for each day
+    cases = seen.select("days", F.explode(F.sequence(F.array_min("days") + 1, F.lit(total_days))).alias("day"))
+    earlier = F.filter("days", lambda d: d < F.col("day"))
+    cases = cases.select((F.col("day") - F.array_max(earlier)).alias("gap"), F.size(earlier).alias("days_seen"),
+                         F.array_contains("days", F.col("day")).alias("returned"))
+    return cases.groupBy("gap", "days_seen").agg(
+        F.count(F.lit(1)).alias("n_pairs"), F.count_if("returned").alias("n_returned"), F.avg(F.col("returned").cast("double")).alias("return_rate"))
+
+
 def dataset_totals(daily: DataFrame) -> DataFrame:
     """Sums of the daily counts: a source seen on three days counts three times."""
     return daily.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
