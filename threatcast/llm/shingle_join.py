@@ -29,6 +29,7 @@ from threatcast.llm.words import mix, shingle_sets
 SMALL = 8  # segments up to which a band indexes deletions
 COARSE = 4  # times that a parity is folded for a first comparison
 BUCKET = 1_000_000  # shingles whose signatures one task matches
+COMPARED = 4_000_000  # shingles for every eight tasks that compare parties; more tasks find more pairs twice
 
 
 def _edges() -> np.ndarray:
@@ -284,7 +285,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     asking = open_.withColumn("left_out", F.sum("weight").over(dearest)).where("left_out > spare")
     asks = asking.select("party", "print", F.lit(True).alias("asks"))
     members = open_.select("party", "print", "label").join(asks, ["party", "print"], "left").join(size_of, "print")
-    more = (members.withColumn("task", F.pmod("party", F.lit(8 * (total // BUCKET + 1))))
+    more = (members.withColumn("task", F.pmod("party", F.lit(8 * (total // COMPARED + 1))))
             .groupBy("task").applyInArrow(_likely_pairs, "a bigint, b bigint").distinct())
     links = links.union(stored(_verified(source, more), "more-links"))
     label = components(links).toDF("print", "label")
