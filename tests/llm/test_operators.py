@@ -216,6 +216,29 @@ def test_model_counts_and_scores(spark, texts):
     assert {r["train_tokens"] for r in found} == {tokens}
     assert sum(r["score"] for r in found) > sum(r["base_score"] for r in found)
     assert all(r["score"] <= 0 for r in found)
+    known = [sum(w in counts for w in [*split_words(t), None]) for _, t in texts]
+    assert sorted((r["n_tokens"], r["n_known"]) for r in found) == sorted((len(split_words(t)) + 1, n) for (_, t), n in zip(texts, known))
+
+
+def test_filter_parts_give_the_scores_of_a_whole_filter(spark, texts):
+    docs = frame(spark, texts)
+    whole, parts = (sorted((str(r["doc_id"]), r["n_tokens"], r["n_known"], r["base_score"], r["score"]) for r in
+                    language_model.score_documents(docs, F.lit(False), part_bits=bits).collect()) for bits in (1 << 30, 40_000))
+    assert whole == parts
+
+
+def test_chances_add_up(spark):
+    words = RNG.zipf(1.3, 20_000) % 5000
+    texts = [(i, " ".join(f"w{w}" for w in words[i::100])) for i in range(100)]
+    single = [(1000 + i, f"w{w}") for i, w in enumerate(np.unique(words))]
+    rows = language_model.score_documents(frame(spark, texts + single), F.col("doc_id") >= 1000)
+    counted = language_model.count_grams(frame(spark, texts).select("text"), 6)
+    number, total = language_model.level_totals(counted)
+    means, off = total / np.maximum(number, 1), number[0, 1] / number[0].sum()
+    found = np.stack([np.repeat(np.arange(41), number[0].astype(int)), np.zeros(int(number[0].sum()), int)], 1)
+    own = language_model.chances(found, np.arange(len(found)), means, total[0].sum(), 0, (off, off * len(found)))
+    assert abs(own.sum() + off * len(found) / total[0].sum() - 1) < 0.001
+    assert rows.where("held_out and n_known = n_tokens").count() == len(single)
 
 
 def test_shards_hold_every_row_once(spark, texts):
