@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatcast import defaults as D
-from threatcast.operators import als_wr, pairs, profile, ridge_als
+from threatcast.operators import als_wr, coordination, pairs, profile, ridge_als
 from threatcast.operators.cleaning import (classify_lines, parse_rating_lines,
                                            rejected_attack_lines as _rejected, usable_factors)
 from threatcast.operators.evaluation import (evaluation_counts as _evaluation_counts,
@@ -25,7 +25,7 @@ from threatcast.operators.subnets import subnet_code_collisions as _collisions,
 from threatcast.operators.windows import anchor_report, attack_presence, training_windows as _tw, with_age
 from threatcast.plans import backtests as B
 from threatcast.plans import blacklists as L
-from threatcast.plans import factorisation
+from threatcast.plans import factorisation, neighbour_lists, probabilities
 from threatcast.session import checkpoint_root, fresh_dir
 from threatcast.sources import ratings_io
 from threatcast.sources.staging import input_signature, staged_attacks
@@ -471,3 +471,21 @@ def als_wr_hit_rate_by_rank(spark: SparkSession, tables: str) -> DataFrame:
     """Hits of the count-weighted ALS lists by rank, and those that the stored decay lists miss."""
     stored = rating_rows(spark, tables).where(F.col("run").isin("ewma_a0.90_k2000", LINEAR_RUN))
     return B.hits_by_rank(als_wr_blacklists(spark, tables), _ground_truth(attacks_of(spark, tables)), stored)
+
+
+def attack_probabilities(spark: SparkSession, tables: str) -> DataFrame:
+    """The chance that each subnet of a victim's window attacks it on the target day, and whether it did."""
+    checkpoint_root(spark)
+    return probabilities.attack_probabilities(attacks_of(spark, tables))
+
+
+def coordinated_subnets(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of subnets that attack the same victims on the same days."""
+    checkpoint_root(spark)
+    return coordination.coordinated_subnets(attacks_of(spark, tables))
+
+
+def neighbour_list_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """Hits of lists that add the attackers of the 50 victims attacked most alike, at four lengths."""
+    checkpoint_root(spark)
+    return neighbour_lists.neighbour_list_backtest(attacks_of(spark, tables))
