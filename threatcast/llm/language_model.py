@@ -30,6 +30,7 @@ EVEN = ~np.uint64(1)  # tokens have even hashes, pairs of tokens odd ones
 END = np.uint64(0x5851F42D4C957F2E)  # the token after a text's last word
 PAIR = np.uint64(0x9E3779B97F4A7C15)
 SEGMENT_BYTES = 1 << 21  # of text whose n-grams one task counts
+HELD_GRAMS = 1 << 20  # that a task gathers before it counts them
 BUCKET_BYTES = 1 << 23  # of text whose rare tokens one task counts
 COMMON = 1 << 16  # at most so many tokens make up more than this fraction of all each
 PAIR_WEIGHT = 0.1  # of the chance after the token before, against the token's own
@@ -86,14 +87,22 @@ def _joined(table: pa.Table, name: str, kind) -> np.ndarray:
 
 def count_grams(texts: DataFrame, depth: int) -> DataFrame:
     """Counts of all tokens and token pairs: a row for each of 2 ** ``depth`` segments, by the hashes' first bits."""
+    def packed(found: list[np.ndarray]) -> pa.RecordBatch:
+        values, counts = np.unique(np.concatenate(found), return_counts=True)
+        return _packed(values >> np.uint64(64 - depth), values, counts.astype(np.int32))
+
     def grams(batches):
         for batch in batches:
-            found = [np.empty(0, np.uint64)]
+            found, held = [], 0
             for block in word_blocks(batch.column(0)):
                 tokens, ends = with_ends(block.hashes, block.ends)
                 found += [tokens, pairs_of(tokens, ends)]
-            values, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield _packed(values >> np.uint64(64 - depth), values, counts.astype(np.int32))
+                held += 2 * tokens.size
+                if held > HELD_GRAMS:
+                    yield packed(found)
+                    found, held = [], 0
+            if found:
+                yield packed(found)
 
     def add_up(table: pa.Table) -> pa.Table:
         values, place = np.unique(_joined(table, "part0", np.uint64), return_inverse=True)
@@ -108,8 +117,9 @@ def count_grams(texts: DataFrame, depth: int) -> DataFrame:
 def _segments(batches):
     """Segment, n-grams and counts of every row of ``count_grams``."""
     for batch in batches:
-        for segment, grams, counts in zip(*(batch.column(i).to_pylist() for i in range(3))):
-            yield segment, np.frombuffer(grams, np.uint64), np.frombuffer(counts, np.int64)
+        for i in range(len(batch)):
+            segment, grams, counts = (batch.column(j)[i] for j in range(3))
+            yield segment.as_py(), np.frombuffer(grams.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), np.int64)
 
 
 def level_totals(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
