@@ -4,29 +4,30 @@ Every run of shingles has a smallest hash.  The Cartesian tree over the hashes g
 one into a compact window, so a text needs only a few windows for all its passages.  Windows of different
 documents with the same smallest hash are candidates.  Each is first tried with the smallest id; where those of
 enough hash functions overlap, the shingles themselves are compared.  That document may hold only a part of a
-passage that later ones share, so the windows it does not explain are then compared among themselves.
+passage that later ones share.  Windows that it does not explain are therefore grouped once more, by the minima
+of the stretches beside the first minimum too, and so meet only where most of a passage is the same.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threatcast.llm.shared import id_filter, may_hold, stored
-from threatcast.llm.words import WIDTH, hash_words, shingle_blocks, text_blocks
+from threatcast.llm.words import WIDTH, hash_words, mix, shingle_blocks, text_blocks
 
 LEAST_WORDS = 50
 THRESHOLD = 0.75
 # Passages at the threshold share at least 2 of 6 minima in 99.5 % of cases, equal ones all 6.
 HASHES, ENOUGH = 6, 2
-BESIDE = 15  # shingles on either side of a shared minimum whose own minimum must be shared, too
-GROUP_ROWS = 20_000  # windows, with their shingles, that one group holds
-PLACE_BITS = 26  # of a hash that give way to the position, to find where a minimum lies
+STRETCHES = 3  # beside a minimum, each a quarter of a passage long, that every passage around it holds whole
+PLACE_BITS = 26  # of a hash, or more in a longer text, that give way to the position of a minimum
 _rng = np.random.default_rng(97)
-FACTORS = _rng.integers(1 << 62, size=HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+FACTORS = _rng.integers(1 << 62, size=HASHES + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def smaller_neighbours(values: list[int]) -> tuple[list[int], list[int]]:
@@ -41,6 +42,16 @@ def smaller_neighbours(values: list[int]) -> tuple[list[int], list[int]]:
     return left, right
 
 
+def running_minima(values: np.ndarray, length: int) -> np.ndarray:
+    """The smallest of every ``length`` values in a row."""
+    span = 1
+    while span < length:
+        step = min(span, length - span)
+        values = np.minimum(values[:-step], values[step:])
+        span += step
+    return values
+
+
 def compact_windows(hashes: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
     """Position of every hash that is the smallest of some ``least`` in a row, and first and last of its window.
 
@@ -49,13 +60,8 @@ def compact_windows(hashes: np.ndarray, ends: np.ndarray, least: int) -> tuple[n
     none = np.empty(0, np.int64)
     if hashes.size < least:
         return none, none, none
-    low = np.uint64((1 << PLACE_BITS) - 1)
-    smallest = (hashes & ~low) | np.arange(hashes.size, dtype=np.uint64)
-    span = 1
-    while span < least:
-        step = min(span, least - span)
-        smallest = np.minimum(smallest[:-step], smallest[step:])
-        span += step
+    low = np.uint64((1 << max(PLACE_BITS, hashes.size.bit_length())) - 1)
+    smallest = running_minima((hashes & ~low) | np.arange(hashes.size, dtype=np.uint64), least)
     starts = np.arange(smallest.size)
     whole = starts + least <= ends[np.searchsorted(ends, starts, "right")]
     minima = np.unique((smallest[whole] & low).astype(np.int64))
@@ -73,20 +79,47 @@ def compact_windows(hashes: np.ndarray, ends: np.ndarray, least: int) -> tuple[n
     return minima, np.maximum(first, minima - least + 1), np.minimum(last, minima + least - 1)
 
 
-def _windows(docs: DataFrame, least: int) -> DataFrame:
-    """``value`` (a minimum and its hash function), ``id``, and ``first`` and ``last`` shingle of every window."""
+def stretch_values(values: np.ndarray, hashes: np.ndarray, minima: np.ndarray, begins: np.ndarray, ends: np.ndarray, least: int):
+    """Finer values for windows: places in ``minima``, and ``values`` mixed with the minima of the stretches beside them.
+
+    A run of ``least`` shingles around a minimum holds ``STRETCHES`` whole stretches, some on its left and the others
+    on its right.  Each way to divide them gives one value, where the text from ``begins`` to ``ends`` has room.
+    """
+    size = max(least // (STRETCHES + 1), 1)
+    smallest = running_minima(hashes * FACTORS[HASHES], size)
+    for left in range(STRETCHES + 1):
+        fits = np.flatnonzero((minima - left * size >= begins) & (minima + (STRETCHES - left) * size < ends))
+        finer = values[fits] ^ np.uint64(left)
+        for stretch in range(STRETCHES):
+            finer = mix(finer ^ smallest[minima[fits] + (stretch - left) * size + (stretch >= left)])
+        yield fits, finer
+
+
+def _windows(docs: DataFrame, least: int, finer_for: Broadcast | None = None) -> DataFrame:
+    """``value`` (a minimum and its hash function), ``id``, and ``first`` and ``last`` shingle of every window.
+
+    With a filter of values, only their windows, under the finer values of ``stretch_values``.
+    """
     def run(batches):
         for batch in batches:
             for block in shingle_blocks(batch.column(1)):
                 ids = batch.column(0).slice(block.first, block.ends.size - 1).to_numpy()
-                for place, factor in enumerate(FACTORS):
+                for place, factor in enumerate(FACTORS[:HASHES]):
                     hashes = block.hashes * factor
                     minima, first, last = compact_windows(hashes, block.ends, least)
-                    rows = np.searchsorted(block.ends, minima, "right") - 1
                     value = (hashes[minima] & ~np.uint64(7)) | np.uint64(place)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(value.view(np.int64)), pa.array(ids[rows]), pa.array((first - block.ends[rows]).astype(np.int32)),
-                        pa.array((last - block.ends[rows]).astype(np.int32))], names=["value", "id", "first", "last"])
+                    found = [(slice(None), value)]
+                    if finer_for is not None:
+                        held = may_hold(finer_for.value, value.view(np.int64))
+                        minima, first, last, value = minima[held], first[held], last[held], value[held]
+                    rows = np.searchsorted(block.ends, minima, "right") - 1
+                    if finer_for is not None:
+                        found = stretch_values(value, block.hashes, minima, block.ends[rows], block.ends[rows + 1], least) if minima.size else []
+                    for some, values in found:
+                        begins = block.ends[rows[some]]
+                        yield pa.RecordBatch.from_arrays([
+                            pa.array(values.view(np.int64)), pa.array(ids[rows[some]]), pa.array((first[some] - begins).astype(np.int32)),
+                            pa.array((last[some] - begins).astype(np.int32))], names=["value", "id", "first", "last"])
 
     return docs.mapInArrow(run, "value bigint, id bigint, first int, last int")
 
@@ -160,81 +193,11 @@ def similar_runs(shared: np.ndarray, least: int, threshold: float) -> list[tuple
     return sorted(found)
 
 
-def first_matches(ids: np.ndarray, windows: list[np.ndarray], least: int, threshold: float) -> list[tuple[int, int]]:
-    """Pairs of places in ``windows``, which are sorted by id: a window, and an earlier one that has a similar run.
-
-    The first window is compared with all others; those that match it leave with it, and the rest goes on.
-    """
-    count, sizes = len(windows), [w.size for w in windows]
-    kinds, codes = np.unique(np.concatenate(windows), return_inverse=True)
-    rows, own = np.repeat(np.arange(count), sizes), np.split(codes, np.cumsum(sizes)[:-1])
-    # A window with too few shingles that any other has can match none.
-    holders = np.bincount(np.unique(codes * count + rows) // count, minlength=kinds.size)
-    left = np.bincount(rows, holders[codes] > 1, count) >= least * threshold
-    # Nor can one whose shingles that others have make no run, such as a common notice shorter than a passage.
-    for window in np.flatnonzero(left):
-        left[window] = bool(similar_runs(holders[own[window]] > 1, least, threshold))
-    found = []
-    while left.sum() > 1:
-        held = left[rows]
-        codes, rows = codes[held], rows[held]
-        lead = int(np.argmax(left))
-        left[lead] = False
-        shared = np.zeros(kinds.size, bool)
-        shared[own[lead]] = True
-        near = left & (ids != ids[lead]) & (np.bincount(rows, shared[codes], count) >= least * threshold)
-        at = np.flatnonzero(shared[codes] & near[rows])
-        begins = np.flatnonzero(np.append(True, np.diff(rows[at]) != 0)[:at.size])
-        reach = np.diff(begins, append=at.size) + begins - 1
-        near = rows[at[begins]][at[reach] - at[begins] + 1 >= least]  # a run has room between the outermost shared shingles
-        for window in near:
-            if similar_runs(shared[own[window]], least, threshold):
-                found.append((int(window), lead))
-                left[window] = False
-    return found
-
-
-def alike_beside(value: int, windows: list[np.ndarray]) -> list[np.ndarray]:
-    """Places of the windows that may match, grouped by what lies on either side of the minimum they share.
-
-    Short phrases are common, so most windows share no more than the one.  A passage goes on to the left or
-    right of it for half its length, so its windows also share the minimum of a second hash function there.
-    """
-    sides = [{}, {}]
-    for place, window in enumerate(windows):
-        at = int(np.argmin(window * FACTORS[value & 7]))
-        salted = window * FACTORS[(value & 7) - 1]
-        for groups, part in zip(sides, (salted[max(at - BESIDE - WIDTH, 0):max(at - WIDTH, 0)], salted[at + WIDTH:at + WIDTH + BESIDE])):
-            if part.size:
-                groups.setdefault(int(part.min()), []).append(place)
-    return [np.array(group) for groups in sides for group in groups.values() if len(group) > 1]
-
-
-def _unexplained(docs: DataFrame, met: DataFrame, runs: DataFrame, least: int, threshold: float) -> DataFrame:
-    """New sources for the windows of ``met`` that none of the ``runs`` covers: others of these windows."""
-    known = runs.select("id", "source", F.col("first_word").alias("from"), (F.col("end_word") - WIDTH).alias("to")).alias("known")
+def _unexplained(met: DataFrame, runs: DataFrame, least: int) -> DataFrame:
+    """The windows of ``met`` that none of the ``runs`` covers."""
+    known = runs.select("id", F.col("first_word").alias("from"), (F.col("end_word") - WIDTH).alias("to")).alias("known")
     common = F.least("last", "to") - F.greatest("first", "from") + 1
-    rest = met.alias("met").join(known, (F.col("met.id") == F.col("known.id")) & (common >= least), "left_anti").select("value", "id", "first", "last")
-    rest = stored(rest, "passage-rest")
-    company = rest.groupBy("value").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("value")
-    rest = stored(rest.join(company, "value"), "passage-company")
-    groups = rest.count() // GROUP_ROWS + 1
-
-    def match(table: pa.Table) -> pa.Table:
-        value, ids, first, last = (table.column(c).to_numpy() for c in ("value", "id", "first", "last"))
-        order, raw, pairs = np.lexsort((first, ids, value)), table.column("shingles").combine_chunks(), [np.empty((0, 2), np.int64)]
-        for group in np.split(order, np.flatnonzero(np.diff(value[order])) + 1):
-            if group.size > 1:
-                windows = [np.frombuffer(raw[int(i)].as_py(), np.uint64) for i in group]
-                for some in alike_beside(int(value[group[0]]), windows):
-                    found = first_matches(ids[group[some]], [windows[i] for i in some], least, threshold)
-                    pairs.append(group[some[np.array(found, np.int64).reshape(-1, 2)]])
-        own, other = np.concatenate(pairs).T
-        return pa.table({"value": value[own], "id": ids[own], "first": first[own], "last": last[own],
-                         "source": ids[other], "source_first": first[other], "source_last": last[other]})
-
-    held = rest.join(_spans(docs, rest.select("id", "first", "last")), ["id", "first", "last"])
-    return held.withColumn("part", F.pmod(F.xxhash64("value"), F.lit(groups))).groupBy("part").applyInArrow(match, met.schema)
+    return met.alias("met").join(known, (F.col("met.id") == F.col("known.id")) & (common >= least), "left_anti")
 
 
 def _runs(docs: DataFrame, met: DataFrame, enough: int, least: int, threshold: float) -> DataFrame:
@@ -278,9 +241,10 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", least
     source = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where("id is not null")
     met = stored(_with_first(_windows(source, least)), "passage-windows")
     runs = _runs(source, met, ENOUGH, least, threshold)
-    more = stored(_unexplained(source, met, runs, least, threshold), "passage-matches")
-    # Their shingles are known to be similar, so one hash function is enough.  Windows of the same documents that met
-    # before can widen the runs, which then replace those found before.
+    # Values that windows of several documents still share, and their windows again, in finer groups.
+    company = _unexplained(met, runs, least).groupBy("value").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
+    finer = _with_first(_windows(source, least, id_filter(F.col("value"), company)))
+    more = stored(_unexplained(finer, runs, least), "passage-matches")
     again = more.select("id", "source").distinct()
     wider = more.union(met.join(again, ["id", "source"], "left_semi").select(more.columns))
     runs = runs.join(again, ["id", "source"], "left_anti").union(_runs(source, wider, 1, least, threshold))
@@ -298,7 +262,10 @@ def cut_words(text: str, spans) -> str:
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
-    """The documents without passages that another document keeps; those left without text go."""
+    """The documents without passages that another document keeps; those left without text go.
+
+    ``n_chars``, if there is such a column, follows the text.
+    """
     spans = find_repeats(docs).groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "end_word")).alias("repeated words"))
 
     @F.pandas_udf(T.StringType())
@@ -309,4 +276,6 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     marked = F.col("repeated words").isNotNull()
     text = F.when(marked, cut("text", "repeated words")).otherwise(F.col("text"))
     left = joined.withColumn("text", text).where(~marked | (F.trim("text") != ""))
-    return left.withColumn("n_chars", F.when(marked, F.length("text").cast(dict(docs.dtypes)["n_chars"])).otherwise(F.col("n_chars"))).select(docs.columns)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.when(marked, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+    return left.select(docs.columns)
