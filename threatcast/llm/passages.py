@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threatcast.llm.shared import id_filter, may_hold, stored
+from threatcast.llm.shared import filter_size, id_filter, may_hold, stored
 from threatcast.llm.words import WIDTH, hash_words, mix, shingle_blocks, text_blocks
 
 LEAST_WORDS = 50
@@ -98,7 +98,7 @@ def stretch_values(values: np.ndarray, hashes: np.ndarray, minima: np.ndarray, b
 def _windows(docs: DataFrame, least: int, finer_for: Broadcast | None = None) -> DataFrame:
     """``value`` (a minimum and its hash function), ``id``, and ``first`` and ``last`` shingle of every window.
 
-    With a filter of values, only their windows, under the finer values of ``stretch_values``.
+    With a filter of windows (``value`` XOR ``id``) only these, under the finer values of ``stretch_values``.
     """
     def run(batches):
         for batch in batches:
@@ -108,12 +108,11 @@ def _windows(docs: DataFrame, least: int, finer_for: Broadcast | None = None) ->
                     hashes = block.hashes * factor
                     minima, first, last = compact_windows(hashes, block.ends, least)
                     value = (hashes[minima] & ~np.uint64(7)) | np.uint64(place)
-                    found = [(slice(None), value)]
-                    if finer_for is not None:
-                        held = may_hold(finer_for.value, value.view(np.int64))
-                        minima, first, last, value = minima[held], first[held], last[held], value[held]
                     rows = np.searchsorted(block.ends, minima, "right") - 1
+                    found = [(slice(None), value)]
                     if finer_for is not None:
+                        held = may_hold(finer_for.value, value.view(np.int64) ^ ids[rows])
+                        minima, first, last, value, rows = minima[held], first[held], last[held], value[held], rows[held]
                         found = stretch_values(value, block.hashes, minima, block.ends[rows], block.ends[rows + 1], least) if minima.size else []
                     for some, values in found:
                         begins = block.ends[rows[some]]
@@ -241,9 +240,13 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", least
     source = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where("id is not null")
     met = stored(_with_first(_windows(source, least)), "passage-windows")
     runs = _runs(source, met, ENOUGH, least, threshold)
-    # Values that windows of several documents still share, and their windows again, in finer groups.
-    company = _unexplained(met, runs, least).groupBy("value").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
-    finer = _with_first(_windows(source, least, id_filter(F.col("value"), company)))
+    # Windows that several documents still share are read again with that of the first holder, in finer groups.
+    same = Window.partitionBy("value")
+    open_ = _unexplained(met, runs, least).select("value", "id", "source", F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high"))
+    holders = F.array("id", F.when(F.col("id") == F.col("low"), F.col("source")))
+    open_ = open_.where("low != high").select("value", F.explode(holders).alias("id")).where("id is not null")
+    open_ = stored(open_.select(F.col("value").bitwiseXOR(F.col("id")).alias("window")), "passage-open")
+    finer = _with_first(_windows(source, least, id_filter(F.col("window"), open_, filter_size(open_.count()))))
     more = stored(_unexplained(finer, runs, least), "passage-matches")
     again = more.select("id", "source").distinct()
     wider = more.union(met.join(again, ["id", "source"], "left_semi").select(more.columns))
