@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from threatcast.llm import (byte_bpe, components, decontamination, language_model, neighbours, passages, sharding,
+from threatcast.llm import (byte_bpe, components, decontamination, language_model, neighbours, passages, shared, sharding,
                             shingle_join, toxicity, url_filter, warc_package, words)
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars int"
@@ -127,6 +127,29 @@ def test_compact_windows_cover_every_run():
         assert {int(c): (int(a), int(b)) for c, a, b in zip(*passages.compact_windows(hashes, ends, least))} == expected
 
 
+def test_every_passage_around_a_minimum_shares_a_finer_value():
+    least, size = 46, 11
+    for _ in range(60):
+        passage = RNG.integers(1 << 63, size=least, dtype=np.uint64)
+        at, found = int(RNG.integers(least)), []
+        for before, after in ((40, 70), (0, 0), (90, 3)):
+            text = np.concatenate([RNG.integers(1 << 63, size=before, dtype=np.uint64), passage, RNG.integers(1 << 63, size=after, dtype=np.uint64)])
+            smallest = passages.running_minima(text, size)
+            values = passages.stretch_values(np.array([7], np.uint64), smallest, np.array([before + at]), np.array([0]), np.array([text.size]), size)
+            found.append({int(v) for _, finer in values for v in finer})
+        assert set.intersection(*found)
+
+
+def test_filters_of_any_size_hold_their_ids(spark):
+    ids = RNG.integers(-(1 << 62), 1 << 62, 3000)
+    frame_of = spark.createDataFrame([(int(i),) for i in ids] + [(None,)], "id bigint")
+    for size in (1 << 16, shared.filter_size(3000), shared.filter_size(5_000_000)):
+        bits = shared.id_filter(F.col("id"), frame_of, size).value
+        assert bits.size * 8 == size and shared.may_hold(bits, ids).all()
+        assert shared.may_hold(bits, RNG.integers(-(1 << 62), 1 << 62, 3000)).mean() < 0.02
+    assert shared.filter_size(1 << 60) == shared.MOST_BITS
+
+
 def test_leaks_equal_exact_containment(spark, texts):
     items = [(i, " ".join(t.split()[5:5 + n])) for i, (t, n) in enumerate(zip([t for _, t in texts[:12]], itertools.cycle((6, 20, 60))))]
     items += [(50, None), (51, ""), (52, "one"), (53, prose(30)), (None, texts[0][1])]

@@ -79,14 +79,13 @@ def compact_windows(hashes: np.ndarray, ends: np.ndarray, least: int) -> tuple[n
     return minima, np.maximum(first, minima - least + 1), np.minimum(last, minima + least - 1)
 
 
-def stretch_values(values: np.ndarray, hashes: np.ndarray, minima: np.ndarray, begins: np.ndarray, ends: np.ndarray, least: int):
+def stretch_values(values: np.ndarray, smallest: np.ndarray, minima: np.ndarray, begins: np.ndarray, ends: np.ndarray, size: int):
     """Finer values for windows: places in ``minima``, and ``values`` mixed with the minima of the stretches beside them.
 
-    A run of ``least`` shingles around a minimum holds ``STRETCHES`` whole stretches, some on its left and the others
-    on its right.  Each way to divide them gives one value, where the text from ``begins`` to ``ends`` has room.
+    ``smallest`` holds the minimum of the stretch of ``size`` shingles that begins at each place.  A passage around a
+    minimum holds ``STRETCHES`` whole ones, some on its left and the others on its right.  Each way to divide them
+    gives one value, where the text from ``begins`` to ``ends`` has room.
     """
-    size = max(least // (STRETCHES + 1), 1)
-    smallest = running_minima(hashes * FACTORS[HASHES], size)
     for left in range(STRETCHES + 1):
         fits = np.flatnonzero((minima - left * size >= begins) & (minima + (STRETCHES - left) * size < ends))
         finer = values[fits] ^ np.uint64(left)
@@ -100,10 +99,14 @@ def _windows(docs: DataFrame, least: int, finer_for: Broadcast | None = None) ->
 
     With a filter of windows (``value`` XOR ``id``) only these, under the finer values of ``stretch_values``.
     """
+    size = max(least // (STRETCHES + 1), 1)
+
     def run(batches):
         for batch in batches:
             for block in shingle_blocks(batch.column(1)):
                 ids = batch.column(0).slice(block.first, block.ends.size - 1).to_numpy()
+                if finer_for is not None and block.hashes.size >= size:
+                    smallest = running_minima(block.hashes * FACTORS[HASHES], size)
                 for place, factor in enumerate(FACTORS[:HASHES]):
                     hashes = block.hashes * factor
                     minima, first, last = compact_windows(hashes, block.ends, least)
@@ -113,7 +116,7 @@ def _windows(docs: DataFrame, least: int, finer_for: Broadcast | None = None) ->
                     if finer_for is not None:
                         held = may_hold(finer_for.value, value.view(np.int64) ^ ids[rows])
                         minima, first, last, value, rows = minima[held], first[held], last[held], value[held], rows[held]
-                        found = stretch_values(value, block.hashes, minima, block.ends[rows], block.ends[rows + 1], least) if minima.size else []
+                        found = stretch_values(value, smallest, minima, block.ends[rows], block.ends[rows + 1], size) if minima.size else []
                     for some, values in found:
                         begins = block.ends[rows[some]]
                         yield pa.RecordBatch.from_arrays([
