@@ -47,6 +47,8 @@ def test_hits_by_rank_name_what_other_lists_miss(spark):
     found = rows(backtests.hits_by_rank(lists, truth, others.union(others), ((1, 2), (3, 9)), [4, 5]))
     assert found == [(4, 1, 2, 2, 6, 2, 0, pytest.approx(2 / 6)), (4, 3, 9, 1, 6, 1, 1, pytest.approx(1 / 6)),
                      (5, 1, 2, 0, 0, 0, 0, None), (5, 3, 9, 0, 0, 0, 0, None)]
+    lengths = spark.createDataFrame([(4, 1, 3)], "target_day int, victim_id int, n_listed int")
+    assert found == rows(backtests.hits_by_rank(lists.where("rank <> 2"), truth, others, ((1, 2), (3, 9)), [4, 5], lengths))
 
 
 def test_return_rates_count_every_later_day(spark):
