@@ -116,3 +116,13 @@ def test_audit_finds_a_replayed_delivery_unchanged(spark):
     kept = {d: len(_day_lines(d)) - 1 for d in (1, 3)}
     assert _rows(audit_restart(spark, landing, root, 2)) == [
         (1, False, kept[1], 1, kept[1], 1, True), (2, True, 0, 1, 0, 1, True), (3, False, kept[3], 1, kept[3], 1, True)]
+
+
+def test_a_day_file_in_one_split_is_parsed_by_several_tasks(spark):
+    rows = [(i, 1, quoted_line("2025-03-03", str(100 + i), "010.000.%03d.001" % i)) for i in range(100)]  # made up for the test
+    job = AttackStreamJob(tempfile.mkdtemp(prefix="threatcast-stream-"))
+    lines = spark.createDataFrame(rows, "line_id bigint, log_day int, value string").coalesce(1)
+    assert job.store_lines(lines, 0) == [1]
+    assert len(spark.read.parquet(job.path("attacks")).inputFiles()) > 1
+    assert job.attacks(spark).exceptAll(parse_attack_lines(lines)).count() == 0
+    assert job.attacks(spark).count() == 100
