@@ -1,8 +1,12 @@
 """Top-k cut: salted two-stage ranking equals a single sort, hot victim included."""
 
+import datetime
 import random
 
+from pyspark.sql import functions as F
+
 from threatcast.operators.ranking import rank_per_victim, top_k_per_victim
+from threatcast.plans.blacklists import ewma_blacklist, ewma_blacklists
 
 
 def _ratings(spark):
@@ -44,3 +48,18 @@ def test_uncapped_ranks_equal_one_full_sort(spark):
     for r in sorted(rank_per_victim(df).collect(), key=lambda r: r.rank):
         got.setdefault((r.target_day, r.victim_id), []).append(r.subnet)
     assert got == want
+
+
+def test_lists_of_several_decay_rates_move_each_pair_once(spark):
+    days = [datetime.date(2025, 3, d) for d in range(1, 6)]
+    rows = [(i, d + 1, day, v, f"10.{v}.{i % 23}.{i}", f"10.{v}.{i % 23}") for d, day in enumerate(days)
+            for v in (1, 2) for i in range(d, 40, d + 2)]  # made up for the test
+    attacks = spark.createDataFrame(rows, "line_id bigint, log_day int, event_date date, victim_id int, source_ip string, subnet string")
+    lists = ewma_blacklists(attacks, (0.6, 0.95), k=7)
+    assert "hashpartitioning(alpha" not in lists._jdf.queryExecution().executedPlan().toString()
+    single = [ewma_blacklist(attacks, a, 7).select(F.lit(a).alias("alpha"), "*") for a in (0.6, 0.95)]
+    expected = sorted(map(tuple, single[0].union(single[1]).collect()))
+    assert sorted(map(tuple, lists.collect())) == expected and expected
+    listed = attacks.where("subnet = '10.1.3'").select(F.lit(6).alias("target_day"), "victim_id", "subnet")
+    some = ewma_blacklists(attacks, (0.6, 0.95), k=7, only=listed)
+    assert sorted(map(tuple, some.collect())) == [r for r in expected if r[1:4] == (6, 1, "10.1.3")]

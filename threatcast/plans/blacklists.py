@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatcast.defaults import ALPHA, ALPHAS, EWMA_PRECISION, K, TOTAL_DAYS, WINDOW
-from threatcast.operators.ranking import rank_per_victim, top_k_per_victim
-from threatcast.operators.scoring import ewma_scores, linear_scores
+from threatcast.operators.ranking import rank_per_victim, top_k_by_each_score, top_k_per_victim
+from threatcast.operators.scoring import PAIR_KEYS, ewma_score_columns, ewma_scores, linear_scores
 from threatcast.operators.windows import attack_presence, with_age
 
 
@@ -39,16 +39,26 @@ def ewma_blacklist(attacks: DataFrame, alpha: float = ALPHA, k: int | None = K,
 
 def ewma_blacklists(attacks: DataFrame, alphas=ALPHAS, k: int | None = K,
                     window: int = WINDOW, total_days: int = TOTAL_DAYS,
-                    precision: int = EWMA_PRECISION) -> DataFrame:
-    """Top-k EWMA lists for every alpha at once, keyed by ``alpha``."""
+                    precision: int = EWMA_PRECISION, only: DataFrame | None = None) -> DataFrame:
+    """Top-k EWMA lists for every alpha at once, keyed by ``alpha``.
+
+    With ``only``, a table of (target_day, victim_id, subnet), the lists are ranked in full but just their entries
+    for these pairs are returned.
+    """
     alphas = [float(a) for a in alphas]
-    if len(alphas) == 1:
-        return ewma_blacklist(attacks, alphas[0], k, window, total_days, precision) \
-            .select(F.lit(alphas[0]).alias("alpha"), "*")
-    ratings = ewma_ratings(attacks, alphas, window, total_days, precision)
-    ranked = (rank_per_victim(ratings, keys=["alpha"]) if k is None
-              else top_k_per_victim(ratings, k, keys=["alpha"]))
-    return ranked.select("alpha", "target_day", "victim_id", "subnet", "score", "rank")
+    columns = ["alpha", "target_day", "victim_id", "subnet", "score", "rank"]
+    if k is None:
+        ratings = ewma_ratings(attacks, alphas, window, total_days, precision)
+        ratings = ratings if len(alphas) > 1 else ratings.withColumn("alpha", F.lit(alphas[0]))
+        lists = rank_per_victim(ratings, keys=["alpha"]).select(*columns)
+        return lists if only is None else lists.join(only.select(*PAIR_KEYS).distinct(), list(PAIR_KEYS), "left_semi").select(*columns)
+    scored, labels = ewma_score_columns(aged_presence(attacks, window, total_days), alphas, precision)
+    ranked = top_k_by_each_score(scored, k, labels, attacks.count() * window)  # a line rates one pair in each window
+    if only is not None:
+        ranked = ranked.join(only.select(*PAIR_KEYS).distinct(), list(PAIR_KEYS), "left_semi")
+    entries = F.array(*(F.struct(F.lit(a).alias("alpha"), F.col(label).alias("score"), F.col("ranks")[i].alias("rank"))
+                        for i, (a, label) in enumerate(zip(alphas, labels))))
+    return ranked.select(*PAIR_KEYS, F.inline(entries)).where(F.col("rank") <= k).select(*columns)
 
 
 def linear_ratings(attacks: DataFrame, window: int = WINDOW,
