@@ -33,7 +33,7 @@ def alpha_sweep(attacks: DataFrame, alphas=ALPHAS, k: int = K, window: int = WIN
     """Hits per (alpha, target_day) for EWMA lists of every alpha, in one plan."""
     spark = attacks.sparkSession
     alphas = [float(a) for a in alphas]
-    lists = ewma_blacklists(attacks, alphas, k, window, total_days)
+    lists = ewma_blacklists(attacks, alphas, k, window, total_days, only=ground_truth(attacks))
     values = spark.createDataFrame([(a,) for a in alphas], "alpha double")
     return backtest(lists, attacks, target_days(window, total_days), keys=["alpha"],
                     key_values=values)
