@@ -88,3 +88,12 @@ def test_line_breaks_are_part_of_a_line(spark):
              quoted_line("2025-03-05\n", "17", "010.000.001.001"), quoted_line("0000-03-05", "17", "010.000.001.001")]
     raw = spark.createDataFrame([(i, 3, v) for i, v in enumerate(lines)], "line_id bigint, log_day int, value string")
     assert sorted(r["line_id"] for r in parse_attack_lines(raw).collect()) == [0, 1]
+
+
+def test_rating_lines_are_split_once(spark):
+    lines = spark.createDataFrame([(1, "1,010.000.001,2.5"), (1, "1,010.000.001"), (1, "x,010.000.001,1"), (1, "1,,1")],
+                                  "target_day int, value string")  # made up for the test
+    typed = parse_rating_lines(lines)
+    assert [tuple(r) for r in typed.collect()] == [(1, 1, "010.000.001", 2.5)]
+    plan = typed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(value") == 1 and plan.count("RLIKE") == 2
