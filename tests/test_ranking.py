@@ -33,6 +33,11 @@ def test_salted_top_k_equals_single_sort(spark):
         assert got == {key: subs[:k] for key, subs in want.items()}
 
 
+def test_cut_lists_move_ratings_once(spark):
+    plan = top_k_per_victim(_ratings(spark)[1], 50)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Window [") == 1 and "Partial" in plan
+
+
 def test_uncapped_ranks_are_a_permutation(spark):
     rows, df = _ratings(spark)
     ranks = rank_per_victim(df).filter("victim_id = 7770007").select("rank").collect()
