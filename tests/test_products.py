@@ -79,3 +79,13 @@ def test_presence_in_histories_of_any_length(spark, window, total_days):
     attacks = attacks_frame(spark, [(d, "2024-01-01", 1, "010.000.001.001") for d in days])
     expected = [t for t in range(window + 1, total_days + 1) if any(t - window <= d < t for d in days)]
     assert [r[0] for r in rows(attack_presence(attacks, window, total_days))] == expected
+
+
+def test_changes_mark_each_entry_once_over_many_days(spark):
+    rows = [(d, 1, "010.000.001") for d in range(5, 80) if d != 70] + [(67, 1, "010.000.002")]  # made up for the test
+    changes = blacklists.list_changes(spark.createDataFrame(rows, "target_day int, victim_id int, subnet string"), range(6, 80))
+    assert sorted(tuple(r) for r in changes.collect()) == [
+        (6, 1, "010.000.001", "added"), (67, 1, "010.000.002", "added"), (68, 1, "010.000.002", "removed"),
+        (70, 1, "010.000.001", "removed"), (71, 1, "010.000.001", "added")]
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [victim_id" in plan and plan.count("Generate") == 1

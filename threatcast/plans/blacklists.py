@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from threatcast.defaults import ALPHA, ALPHAS, EWMA_PRECISION, K, TOTAL_DAYS, WINDOW
 from threatcast.operators.ranking import rank_per_victim, top_k_by_each_score, top_k_per_victim
 from threatcast.operators.scoring import PAIR_KEYS, ewma_score_columns, ewma_scores, linear_scores
-from threatcast.operators.windows import attack_presence, with_age
+from threatcast.operators.windows import MASK_DAYS, attack_presence, with_age
 
 
 def aged_presence(attacks: DataFrame, window: int = WINDOW,
@@ -78,15 +78,25 @@ def linear_blacklist(attacks: DataFrame, k: int | None = None, window: int = WIN
 def list_changes(lists: DataFrame, days) -> DataFrame:
     """What each day's lists add to and remove from those of the day before: target_day, victim_id, subnet, change.
 
-    Every entry counts for its own day and against the next, so one aggregation compares all days; what is left
-    over has changed.  Lists of the day before the first of ``days`` count as empty, and a victim without a list
+    One aggregation marks the days on which each victim's list has a subnet, a bit for each; where two days differ,
+    the list has changed.  Lists of the day before the first of ``days`` count as empty, and a victim without a list
     loses all entries.
     """
-    entry = F.array(F.struct(F.col("target_day"), F.lit(1).alias("on")), F.struct((F.col("target_day") + 1).alias("target_day"), F.lit(-1).alias("on")))
-    both = lists.where(F.col("target_day").isin(list(days))).select("victim_id", "subnet", F.inline(entry))
-    changed = both.groupBy("target_day", "victim_id", "subnet").agg(F.sum("on").alias("on"))
-    return changed.where((F.col("on") != 0) & F.col("target_day").isin(list(days))).select(
-        "target_day", "victim_id", "subnet", F.when(F.col("on") > 0, "added").otherwise("removed").alias("change"))
+    days = sorted(int(d) for d in days)
+    firsts = range(days[0], days[-1] + 1, MASK_DAYS)
+    bits = [F.when(F.col("target_day").between(first, first + MASK_DAYS - 1), F.expr(f"shiftleft(1L, target_day - {first})"))
+            .otherwise(F.lit(0).cast("bigint")) for first in firsts]
+    listed = lists.where(F.col("target_day").isin(days)).groupBy("victim_id", "subnet").agg(
+        *(F.bit_or(bit).alias(f"_days{first}") for bit, first in zip(bits, firsts)))
+
+    def on(day: int) -> F.Column:
+        first = day - (day - days[0]) % MASK_DAYS
+        return F.getbit(F.col(f"_days{first}"), F.lit(day - first)) == 1 if day in days else F.lit(False)
+
+    changes = F.array(*(F.struct(F.lit(d).alias("target_day"), F.when(on(d) & ~on(d - 1), "added").when(~on(d) & on(d - 1), "removed").alias("change"))
+                        for d in days))
+    return listed.select("victim_id", "subnet", F.inline(changes)).where("change is not null").select(
+        "target_day", "victim_id", "subnet", "change")
 
 
 def shared_list(presence: DataFrame, k: int) -> DataFrame:
