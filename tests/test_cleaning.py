@@ -3,7 +3,7 @@
 import datetime as dt
 
 from fixtures import quoted_line
-from threatcast.operators.cleaning import (parse_attack_lines, parse_rating_lines,
+from threatcast.operators.cleaning import (classify_lines, parse_attack_lines, parse_rating_lines,
                                            rejected_attack_lines, usable_factors)
 
 # Made-up log lines, one per rule.
@@ -97,3 +97,12 @@ def test_rating_lines_are_split_once(spark):
     assert [tuple(r) for r in typed.collect()] == [(1, 1, "010.000.001", 2.5)]
     plan = typed._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(value") == 1 and plan.count("RLIKE") == 2
+
+
+def test_only_single_fields_are_matched_by_pattern(spark):
+    values = [quoted_line("2025-03-05", "23", "010.000.001.001") + end for end in ("", ",,", ",\U0001f600", ", ,")]  # made up for the test
+    lines = spark.createDataFrame([(i, 1, v) for i, v in enumerate([*values, values[0].replace('"S"', "\U0001f600")])], "line_id bigint, log_day int, value string")
+    typed = classify_lines(lines)
+    assert [r["reason"] for r in typed.orderBy("line_id").collect()] == [None, None, "tokens", "tokens", "short_token"]
+    plan = typed._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plan and "RLIKE(regexp" not in plan and "RLIKE(value" not in plan
