@@ -81,6 +81,19 @@ def test_similar_sets_share_a_signature_without_their_spare_ones():
             assert np.intersect1d(a, b).size
 
 
+def test_signatures_move_in_few_bytes(spark, monkeypatch):
+    """Four bytes for each signature and, beside them, a set's own hash once in every bucket."""
+    texts, taken = [prose(300) for _ in range(50)], []
+    docs = frame(spark, enumerate(texts)).select("doc_id", "text")
+    real = type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda df, f, schema: taken.append(f) or real(df, f, schema))
+    shingle_join._meetings(docs, 4)
+    sent = list(taken[0]([pa.record_batch([pa.array(range(50)), pa.array(texts)], names=["id", "text"])]))
+    found = sum(len(v) for _, s in words.shingle_sets(pa.array(texts)) for v, _ in shingle_join.signatures(s))
+    size = lambda column: sum(len(v.as_py()) for b in sent for v in b.column(column))
+    assert size("signatures") == 4 * found and size("prints") <= 8 * 4 * 50
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     found = components.components(spark.createDataFrame(links, "a bigint, b bigint")).collect()

@@ -28,7 +28,7 @@ from threatcast.llm.words import mix, shingle_sets
 
 SMALL = 8  # segments up to which a band indexes deletions
 COARSE = 4  # times that a parity is folded for a first comparison
-BUCKET = 1_000_000  # shingles whose signatures one task matches
+BUCKET = 2_000_000  # shingles whose signatures one task matches
 COMPARED = 4_000_000  # shingles for every eight tasks that compare parties; more tasks find more pairs twice
 
 
@@ -144,23 +144,29 @@ def _meetings(docs: DataFrame, buckets: int) -> DataFrame:
                 yield from packed(prints, spares, values)
 
     def packed(prints, spares, values):
-        """One row for each bucket, with every set named once."""
+        """One row for each bucket, with every set named once.
+
+        A negative count belongs to the same set as the count before it.  Within a bucket half of a signature is
+        enough: the few sets that meet by chance are told apart later.
+        """
         prints, spares, values = map(np.concatenate, (prints, spares, values))
         bucket = (values >> np.uint64(40)).astype(np.int64) % buckets
         order = np.argsort(bucket, kind="stable")
         rows = []
         for part in np.split(order, np.searchsorted(bucket[order], np.arange(1, buckets))):
             if part.size:
-                starts = np.flatnonzero(np.append(True, (np.diff(prints[part]) != 0) | (np.diff(spares[part]) != 0)))
-                rows.append((bucket[part[0]], prints[part][starts].tobytes(), spares[part][starts].tobytes(),
-                             np.diff(starts, append=part.size).astype(np.int32).tobytes(), values[part].tobytes()))
+                other = np.append(True, np.diff(prints[part]) != 0)
+                starts = np.flatnonzero(other | np.append(True, np.diff(spares[part]) != 0))
+                counts = np.diff(starts, append=part.size) * np.where(other[starts], 1, -1)
+                rows.append((bucket[part[0]], prints[part][other].tobytes(), spares[part][starts].tobytes(),
+                             counts.astype(np.int32).tobytes(), values[part].astype(np.uint32).tobytes()))
         yield pa.RecordBatch.from_pydict(dict(zip(("bucket", "prints", "spares", "counts", "signatures"), map(list, zip(*rows)))))
 
     def match(table: pa.Table) -> pa.Table:
         read = lambda name, kind: np.concatenate([np.frombuffer(v.as_py(), kind) for v in table.column(name)])
         counts = read("counts", np.int32)
-        values, owner = read("signatures", np.uint64), np.repeat(np.arange(counts.size), counts)
-        prints, spares = read("prints", np.int64), read("spares", np.int32)
+        prints, spares = read("prints", np.int64)[np.cumsum(counts > 0) - 1], read("spares", np.int32)
+        values, owner = read("signatures", np.uint32), np.repeat(np.arange(counts.size), np.abs(counts))
         order = np.lexsort((prints[owner], values))
         values, owner = values[order], owner[order]
         new = np.append(True, (values[1:] != values[:-1]) | (prints[owner[1:]] != prints[owner[:-1]]))
